@@ -51,7 +51,8 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        # a struct: compare by field name, like DuckDB's dict-shaped structs
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, (list, tuple)):
         # a map collected as a list of (key, value) pairs
         return tuple(_norm(x) for x in v)
