@@ -60,3 +60,30 @@ def label_runs(df: DataFrame, keys: Sequence[str], starts, out: str = "run_start
     flagged = df.withColumn("_start_ts", F.when(starts, F.col(ts)))
     res = running_max(flagged, keys, "_start_ts", out, ts=ts, bucket_seconds=bucket_seconds)
     return res.drop("_start_ts")
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], out: str = "ordinal", ts: str = "ts",
+                bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """1-based position of each row within its key by ``ts`` (``ts`` unique per
+    key): a row number inside the bucket plus the count of all earlier buckets."""
+    keys = list(keys)
+    b = df.withColumn("_bk", _bucket(ts, bucket_seconds))
+    inner = b.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_bk").orderBy(ts)))
+    counts = b.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = counts.select(*keys, "_bk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
+    res = inner.join(carry, [*keys, "_bk"], "left")
+    return res.select(*df.columns, (F.col("_local") + F.col("_carry")).cast("long").alias(out))
+
+
+def trailing_blocks(df: DataFrame, ordinal: str, size: int) -> DataFrame:
+    """Prepare a trailing window of ``size`` rows without a whole-key partition.
+
+    Rows are cut into blocks of ``size`` consecutive ordinals; each row also
+    appears, flagged ``_halo``, in the next block. A window over
+    ``(key, _blk)`` then sees every row's ``size`` predecessors, and each
+    partition holds at most ``2 * size`` rows. Drop ``_halo`` rows after the
+    window."""
+    blk = F.floor((F.col(ordinal) - 1) / F.lit(size)).cast("long")
+    out = df.withColumn("_own", blk).withColumn("_blk", F.explode(F.array(blk, blk + 1)))
+    return out.withColumn("_halo", F.col("_blk") != F.col("_own")).drop("_own")
