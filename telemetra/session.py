@@ -65,3 +65,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/telemetra/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the (possibly distributed) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
