@@ -145,3 +145,25 @@ WHERE NOT json_valid(body)
    OR json_type(json_extract(body, '$.data.result')) IS DISTINCT FROM 'ARRAY'
    OR json_array_length(json_extract(body, '$.data.result')) = 0
 """
+
+
+def fetch_metric_range(spark: SparkSession, tables_dir: str, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """Raw samples of every series of one metric as the query API returned
+    them. Against a live API use :func:`telemetra.sources.query_api.fetch_samples`;
+    here the API's captured answers (``query_responses``) are decoded with the
+    same code path."""
+    from telemetra.sources.query_api import samples_from_bodies
+    return samples_from_bodies(read_table(spark, tables_dir, "query_responses"), metric)
+
+
+FETCH_METRIC_RANGE_SQL = "WITH " + DECODED_POINTS_SQL + """,
+lab AS (SELECT response_id, series_pos,
+               list_filter(map_entries(json_transform(json_extract(item, '$.metric'), '"MAP(VARCHAR, VARCHAR)"')),
+                           lambda e: e.key NOT IN ('__name__', 'resource_type', 'job', 'instance')) AS lk
+        FROM series)
+SELECT metric, resource_type, job, instance, map_from_entries(lk) AS labels,
+       make_timestamp((t_text::DECIMAL(24, 3) * 1000)::BIGINT * 1000) AS ts, try_cast(v_text AS DOUBLE) AS value,
+       v_text AS value_text, response_id
+FROM points JOIN lab USING (response_id, series_pos)
+WHERE metric = 'ProcessesMemory_private'
+"""
