@@ -20,16 +20,19 @@ from pyspark.sql import types as T
 from telemetra import schemas
 from telemetra.functions.labels import label_entries
 from telemetra.functions.values import utc_day
-from telemetra.session import checkpoint_root, ensure_utc
+from telemetra.session import checkpoint_root, ensure_utc, path_exists
 
 HISTORY_KEY = ["metric", "resource_type", "job", "instance", "label_key", "ts"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """A table exists once its folder holds data files or partition folders."""
+    if not path_exists(spark, path):
+        return False
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def as_history_rows(samples: DataFrame) -> DataFrame:
