@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.labels import label_entries
-from telemetra.functions.values import epoch_seconds, seconds_between, utc_day
+from telemetra.functions.values import counter_delta, epoch_seconds, seconds_between, utc_day
 from telemetra.operators import selection as S
 from telemetra.operators import series as SR
+from telemetra.operators.ordered import with_previous
 from telemetra.operators.rows import distinct_rows, finite, latest_by, with_label_key
 from telemetra.session import job_folder
 from telemetra.sources.tables import read_table
@@ -230,6 +231,34 @@ def target_health(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.coalesce("samples", F.lit(0)).cast("long").alias("samples"), "last_ts", "up_last")
 
 
+COUNTER_FAMILIES = ["NETWORK_bytes", "NETWORK_packets", "NETWORK_errors", "NETWORK_drops",
+                    "DISK_RW_count", "DISK_RW_bytes", "DISK_RW_time"]
+
+
+def counter_rates(samples: DataFrame, families=None, max_gap: dt.timedelta | None = None) -> DataFrame:
+    """Per stored series of a cumulative counter family, the increase and the
+    per-second rate between consecutive samples; a fall means the counter
+    restarted from zero. Per (series, ts) the highest seq, then greatest
+    value, counts."""
+    fams = list(families or COUNTER_FAMILIES)
+    rows = samples.where(F.col("metric").isin(*fams) & F.col("resource_type").isNotNull())
+    keyed = with_label_key(rows)
+    one = latest_by(keyed, [*SR.SERIES_KEY, "ts"], ["seq", "value"], payload=["seq", "value"])
+    pairs = with_previous(one.select(*SR.SERIES_KEY, "ts", "value"), SR.SERIES_KEY, ["value"])
+    secs = seconds_between("ts", "prev_ts")
+    pairs = pairs.where(F.col("prev_ts").isNotNull()).withColumn("seconds", secs).where(F.col("seconds") > 0)
+    if max_gap is not None:
+        pairs = pairs.where(F.col("seconds") <= max_gap.total_seconds())
+    inc = counter_delta("value", "prev_value")
+    return pairs.select(*SR.SERIES_COLS, F.map_from_entries("label_key").alias("labels"), "ts", "prev_ts",
+                        "seconds", inc.alias("increase"), (inc / F.col("seconds")).alias("rate"))
+
+
+def counter_rates_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restart-aware per-second rates of every stored counter series."""
+    return counter_rates(samples_of(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 # ``lk`` is the canonical label set (entries sorted by key); ``lt`` its text.
 _LK = "list_sort(map_entries(labels))"
@@ -340,3 +369,18 @@ SELECT coalesce(t.job, s.job) AS job, coalesce(t.instance, s.instance) AS instan
        t.job IS NOT NULL AS listed, coalesce(samples, 0) AS samples, last_ts, up_last
 FROM t FULL JOIN s ON t.job = s.job AND t.instance = s.instance
 """
+COUNTER_RATES_FROM_HISTORY_SQL = f"""
+WITH o AS (SELECT metric, resource_type, job, instance, {_LK} AS lk, ts,
+                  arg_max(value, struct_pack(s := seq, v := value)) AS value
+           FROM metric_samples
+           WHERE metric IN ('NETWORK_bytes', 'NETWORK_packets', 'NETWORK_errors', 'NETWORK_drops',
+                            'DISK_RW_count', 'DISK_RW_bytes', 'DISK_RW_time') AND resource_type IS NOT NULL
+           GROUP BY metric, resource_type, job, instance, lk, ts),
+p AS (SELECT *, lag(ts) OVER w AS pts, lag(value) OVER w AS pv FROM o
+      WINDOW w AS (PARTITION BY metric, resource_type, job, instance, lk ORDER BY ts))
+SELECT metric, resource_type, job, instance, map_from_entries(lk) AS labels, ts, pts AS prev_ts,
+       (epoch_us(ts) - epoch_us(pts)) / 1e6 AS seconds,
+       CASE WHEN value >= pv THEN value - pv ELSE value END AS increase,
+       (CASE WHEN value >= pv THEN value - pv ELSE value END) / ((epoch_us(ts) - epoch_us(pts)) / 1e6) AS rate
+FROM p WHERE pts IS NOT NULL AND ts > pts
+"""

@@ -30,6 +30,7 @@ CASES = [
     ("history", "resource_across_instances", "RESOURCE_ACROSS_INSTANCES_SQL"),
     ("history", "downsample_5m", "DOWNSAMPLE_5M_SQL"),
     ("history", "target_health", "TARGET_HEALTH_SQL"),
+    ("history", "counter_rates_from_history", "COUNTER_RATES_FROM_HISTORY_SQL"),
     ("hosts", "hosts_daily_summary", "HOSTS_DAILY_SUMMARY_SQL"),
     ("hosts", "fleet_minute_rollup", "FLEET_MINUTE_ROLLUP_SQL"),
     ("hosts", "host_cpu_hourly_stats", "HOST_CPU_HOURLY_STATS_SQL"),
