@@ -4,6 +4,7 @@ history; malformed input is quarantined, never fatal."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def ingest_host_readings(spark: SparkSession, tables_dir: str, history_path: str
     """Turn host readings into samples scoped to listed targets and merge them
     into the sample history (partitioned by UTC day and metric)."""
     samples = host_reading_samples(read_table(spark, tables_dir, "host_readings"),
-                                   read_table(spark, tables_dir, "scrape_targets"))
+                                   read_table(spark, tables_dir, "scrape_targets")).persist(StorageLevel.MEMORY_AND_DISK)
     merge_into_history(spark, samples, history_path or job_folder(spark, "history"), ("day", "metric"))
     return samples
 
@@ -38,16 +39,17 @@ def ingest_process_readings(spark: SparkSession, tables_dir: str, history_path:
                             vanished_path: str | None = None) -> DataFrame:
     """Turn process readings into the twelve per-process memory samples (partial
     reads keep what was read) and report vanished processes per cycle."""
-    procs = distinct_rows(read_table(spark, tables_dir, "process_readings"))
-    samples = process_memory_samples(procs)
+    procs = distinct_rows(read_table(spark, tables_dir, "process_readings")).persist(StorageLevel.MEMORY_AND_DISK)
+    samples = process_memory_samples(procs).persist(StorageLevel.MEMORY_AND_DISK)
     merge_into_history(spark, samples, history_path or job_folder(spark, "history"), ("day", "metric"))
     vanished_counts(procs).write.mode("overwrite").parquet(vanished_path or job_folder(spark, "vanished"))
+    procs.unpersist()
     return samples
 
 
-def exposition_samples(scrapes: DataFrame, targets: DataFrame, catalog: DataFrame) -> DataFrame:
-    parsed = X.parse_exposition(distinct_rows(scrapes))
-    declared = keep_declared(parsed, catalog)
+def exposition_samples(lines: DataFrame, targets: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sample lines of declared families, once per job listing the instance."""
+    declared = keep_declared(X.parse_sample_lines(lines), catalog)
     out = attach_target_labels(declared, targets)
     return out.select("metric", "resource_type", "job", "instance", "labels", "ts", "value",
                       F.col("line_no").cast("long").alias("seq"))
@@ -57,13 +59,15 @@ def ingest_exposition_scrapes(spark: SparkSession, tables_dir: str, history_path
                               quarantine_path: str | None = None) -> DataFrame:
     """Parse captured bodies into samples of declared families for listed
     targets; malformed lines go to quarantine with instance, ts, line number
-    and text."""
-    scrapes = read_table(spark, tables_dir, "exposition_scrapes")
-    samples = exposition_samples(scrapes, read_table(spark, tables_dir, "scrape_targets"),
-                                 read_table(spark, tables_dir, "metric_catalog"))
-    X.line_errors(distinct_rows(scrapes)).write.mode("overwrite").parquet(
-        quarantine_path or job_folder(spark, "exposition_quarantine"))
+    and text. Bodies are split into lines once for both outputs."""
+    scrapes = distinct_rows(read_table(spark, tables_dir, "exposition_scrapes"))
+    lines = X.explode_lines(scrapes).persist(StorageLevel.MEMORY_AND_DISK)
+    samples = exposition_samples(lines, read_table(spark, tables_dir, "scrape_targets"),
+                                 read_table(spark, tables_dir, "metric_catalog")).persist(StorageLevel.MEMORY_AND_DISK)
+    lines.where(F.col("kind") == "error").select("instance", F.col("scrape_ts").alias("ts"), "line_no", "line") \
+        .write.mode("overwrite").parquet(quarantine_path or job_folder(spark, "exposition_quarantine"))
     merge_into_history(spark, samples, history_path or job_folder(spark, "history"), ("day", "metric"))
+    lines.unpersist()
     return samples
 
 
@@ -84,7 +88,7 @@ def ingest_query_responses(spark: SparkSession, tables_dir: str, history_path: s
     bodies = read_table(spark, tables_dir, "query_responses")
     R.unusable_bodies(bodies).write.mode("overwrite").parquet(
         quarantine_path or job_folder(spark, "response_quarantine"))
-    samples = response_history_samples(bodies)
+    samples = response_history_samples(bodies).persist(StorageLevel.MEMORY_AND_DISK)
     merge_into_history(spark, samples.drop("value_text", "response_id"),
                        history_path or job_folder(spark, "history"), ("day", "metric"))
     return samples

@@ -22,7 +22,6 @@ from telemetra.functions.labels import label_entries
 from telemetra.functions.values import utc_day
 from telemetra.session import checkpoint_root, ensure_utc, path_exists
 
-HISTORY_KEY = ["metric", "resource_type", "job", "instance", "label_key", "ts"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -47,12 +46,21 @@ def as_history_rows(samples: DataFrame) -> DataFrame:
         (F.col("seq") if "seq" in cols else F.lit(None).cast("long")).alias("seq"))
 
 
+def label_set_text(labels) -> F.Column:
+    """Canonical text of a label set (entries sorted by key); the empty set,
+    the common case for collector feeds, short-cuts to ''."""
+    col = F.col(labels) if isinstance(labels, str) else labels
+    return F.when(F.size(col) == 0, F.lit("")).otherwise(F.to_json(label_entries(col)))
+
+
 def reduce_history(rows: DataFrame) -> DataFrame:
     """One row per (series, ts): highest seq wins, then greatest value (NaN
-    greatest); labels compare as sets of entries."""
-    keyed = rows.withColumn("label_key", label_entries("labels"))
-    best = keyed.groupBy(*HISTORY_KEY).agg(F.max(F.struct("seq", "value")).alias("_w"))
-    return best.select("metric", "resource_type", "job", "instance", F.map_from_entries("label_key").alias("labels"),
+    greatest); labels compare as sets of entries. The label set is keyed by
+    its canonical text, which is cheap to hash and shuffle."""
+    keyed = rows.withColumn("_lt", label_set_text("labels"))
+    best = keyed.groupBy("metric", "resource_type", "job", "instance", "_lt", "ts").agg(
+        F.max(F.struct("seq", "value")).alias("_w"), F.any_value("labels").alias("labels"))
+    return best.select("metric", "resource_type", "job", "instance", "labels",
                        "ts", F.col("_w.value").alias("value"), F.col("_w.seq").alias("seq"))
 
 
@@ -63,22 +71,33 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def _spread(df: DataFrame, partition_by: Sequence[str], series: Sequence[str]) -> DataFrame:
+    """Cluster rows by output partition with a rebalance hint: adaptive
+    execution coalesces small output partitions into few files and splits a
+    hot one (one family on one day across the fleet) over several tasks."""
+    return df.hint("rebalance", *partition_by)
+
+
 def merge_into_history(spark: SparkSession, samples: DataFrame, path: str,
                        partition_by: Sequence[str] = ("day",)) -> None:
     """Upsert samples into the history table at ``path``."""
     ensure_utc(spark)
-    checkpoint_root(spark)
     new = as_history_rows(samples).withColumn("day", utc_day("ts"))
     if _exists(spark, path):
-        days = new.select("day").distinct()
-        old = read_history(spark, path).join(F.broadcast(days), "day", "left_semi")
-        merged = old.unionByName(new)
+        days = [r[0] for r in new.select("day").distinct().collect()]
+        old = read_history(spark, path).where(F.col("day").isin(days))
+        merged = reduce_history(old.unionByName(new).drop("day")).withColumn("day", utc_day("ts"))
+        # the result replaces partitions it was read from: materialise it first
+        checkpoint_root(spark)
+        merged = _spread(merged, partition_by, ["metric", "instance", "resource_type"]).checkpoint(eager=True)
     else:
-        merged = new
-    result = reduce_history(merged.drop("day")).withColumn("day", utc_day("ts"))
-    result = result.repartition(*partition_by).checkpoint(eager=True)
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+        merged = reduce_history(new.drop("day")).withColumn("day", utc_day("ts"))
+        merged = _spread(merged, partition_by, ["metric", "instance", "resource_type"])
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(path))
 
 
 def current_values(writes: DataFrame, keys: Sequence[str] = tuple(schemas.GAUGE_KEY)) -> DataFrame:
@@ -93,14 +112,15 @@ def upsert_current(spark: SparkSession, writes: DataFrame, path: str) -> None:
     losing write never replaces the stored row, so batch order and reruns do
     not matter."""
     ensure_utc(spark)
-    checkpoint_root(spark)
     new = writes.select(*schemas.GAUGE_KEY, "ts", "value", "seq")
-    merged = new.unionByName(spark.read.schema(schemas.GAUGE_WRITES).parquet(path).select(new.columns)) \
-        if _exists(spark, path) else new
-    result = current_values(merged).select(*schemas.GAUGE_KEY, "ts", "value", "seq")
-    result = result.repartition("metric").checkpoint(eager=True)
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("metric").parquet(path))
+    if _exists(spark, path):
+        merged = new.unionByName(read_current(spark, path).select(new.columns))
+        checkpoint_root(spark)
+        result = _spread(current_values(merged), ["metric"], schemas.GAUGE_KEY).checkpoint(eager=True)
+    else:
+        result = _spread(current_values(new), ["metric"], schemas.GAUGE_KEY)
+    (result.select(*schemas.GAUGE_KEY, "ts", "value", "seq").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("metric").parquet(path))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
