@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.labels import parse_process_label, plain_decimal
 from telemetra.functions.values import epoch_seconds, utc_day, utc_hour
+from telemetra.operators.joins import broadcast_if_small
 from telemetra.operators.rows import distinct_rows
 from telemetra.operators.snapshots import keep_partial_reads, vanished_counts
 from telemetra.plans.hosts import one_reading_per_instant
@@ -237,7 +238,7 @@ def process_memory_outliers(spark: SparkSession, tables_dir: str, min_processes:
                                   F.percentile_approx("peak_private", [0.25, 0.5, 0.75], 10000).alias("_q"))
     q = q.where(F.col("processes") >= min_processes).select(
         "name", "processes", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    j = peaks.join(q, "name")
+    j = peaks.join(broadcast_if_small(q), "name")
     iqr = (F.col("q3") - F.col("q1")).cast("double")
     lo, hi = F.col("q1") - iqr * fence, F.col("q3") + iqr * fence
     score = F.try_divide(F.col("peak_private") - F.col("median"), iqr)
