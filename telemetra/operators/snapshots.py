@@ -95,6 +95,44 @@ def process_memory_samples(procs: DataFrame, fields: Sequence[str] = PROCESS_FIE
     return s.select("metric", F.concat("_prefix", "suffix").alias("resource_type"), "instance", "ts", "value", "seq")
 
 
+def _best_per_field(df: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Per reading key and field, the (seq, value) of the row with the highest
+    seq, then greatest value, among rows where the field is present."""
+    aggs = [F.max(F.when(F.col(f).isNotNull(), F.struct(F.col("seq").alias("seq"),
+                                                         F.col(f).cast("double").alias("value")))).alias(f)
+            for f in fields]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def host_history_samples(hosts: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """Host samples reduced to one per (series, ts) — highest seq, then
+    greatest value — by reducing readings before the unpivot, so the shuffle
+    carries readings rather than 24 times as many samples."""
+    fields = list(fields or _FAMILY)
+    best = _best_per_field(hosts, ["instance", "ts"], fields)
+    arr = F.array(*[F.struct(F.lit(_FAMILY[f]).alias("metric"), F.lit(f).alias("resource_type"),
+                             F.col(f)["value"].alias("value"), F.col(f)["seq"].alias("seq")) for f in fields])
+    out = best.select("instance", "ts", F.inline(arr)).where(F.col("value").isNotNull())
+    return out.select(*SAMPLE_COLUMNS)
+
+
+def process_history_samples(procs: DataFrame, fields: Sequence[str] = PROCESS_FIELDS) -> DataFrame:
+    """Process samples reduced to one per (series, ts), reducing readings of
+    the same process label and instant per field before the unpivot. The
+    label prefix is the grouping key, so readings whose label is null (no
+    name) form one series, as their samples do."""
+    oks = read_prefix_ok(fields)
+    prefix = F.concat(F.col("name"), F.lit("_"), F.col("pid").cast("string"), F.lit("_"), plain_decimal("create_time"))
+    kept = procs.select("instance", "ts", "seq", prefix.alias("_prefix"),
+                        *[F.when(ok, F.col(f)).alias(f) for f, ok in zip(fields, oks)])
+    best = _best_per_field(kept, ["instance", "ts", "_prefix"], fields)
+    arr = F.array(*[F.struct(F.lit(PROCESS_FAMILY_PREFIX + f).alias("metric"),
+                             F.lit("_ private" if f == "private" else "_" + f).alias("suffix"),
+                             F.col(f)["value"].alias("value"), F.col(f)["seq"].alias("seq")) for f in fields])
+    out = best.select("instance", "ts", "_prefix", F.inline(arr)).where(F.col("value").isNotNull())
+    return out.select("metric", F.concat("_prefix", "suffix").alias("resource_type"), "instance", "ts", "value", "seq")
+
+
 def all_samples(hosts: DataFrame, procs: DataFrame) -> DataFrame:
     """Every family in one feed (UNION ALL of host and process samples)."""
     return host_samples(hosts).unionByName(process_memory_samples(procs))

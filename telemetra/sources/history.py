@@ -82,8 +82,10 @@ def _spread(df: DataFrame, partition_by: Sequence[str], series: Sequence[str]) -
 
 
 def merge_into_history(spark: SparkSession, samples: DataFrame, path: str,
-                       partition_by: Sequence[str] = ("day",)) -> None:
-    """Upsert samples into the history table at ``path``."""
+                       partition_by: Sequence[str] = ("day",), unique: bool = False) -> None:
+    """Upsert samples into the history table at ``path``. ``unique=True``
+    declares the samples already hold one row per (series, ts), which saves
+    the reduction when the table is new."""
     ensure_utc(spark)
     new = as_history_rows(samples).withColumn("day", utc_day("ts"))
     if _exists(spark, path):
@@ -94,7 +96,7 @@ def merge_into_history(spark: SparkSession, samples: DataFrame, path: str,
         checkpoint_root(spark)
         merged = _spread(merged, partition_by, ["metric", "instance", "resource_type"]).checkpoint(eager=True)
     else:
-        merged = reduce_history(new.drop("day")).withColumn("day", utc_day("ts"))
+        merged = new if unique else reduce_history(new.drop("day")).withColumn("day", utc_day("ts"))
         merged = _spread(merged, partition_by, ["metric", "instance", "resource_type"])
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(path))
