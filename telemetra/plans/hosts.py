@@ -28,13 +28,18 @@ def readings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "host_readings")
 
 
-def one_reading_per_instant(host: DataFrame) -> DataFrame:
-    """One reading per (instance, ts): greatest seq, then greatest bytes_sent."""
+def one_reading_per_instant(host: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One reading per (instance, ts): greatest seq, then greatest bytes_sent,
+    then the remaining kept columns in table order. Passing the columns a
+    question needs projects them first, so the scan reads only those."""
+    if columns is not None:
+        keep = {"instance", "ts", "seq", "bytes_sent", *columns}
+        host = host.select(*[c for c in host.columns if c in keep])
     return one_row_per(host, ["instance", "ts"], ["seq", "bytes_sent"])
 
 
-def _readings(spark, tables_dir) -> DataFrame:
-    return one_reading_per_instant(readings_of(spark, tables_dir))
+def _readings(spark, tables_dir, *columns) -> DataFrame:
+    return one_reading_per_instant(readings_of(spark, tables_dir), list(columns))
 
 
 # ------------------------------------------------------------------ rollups
@@ -55,7 +60,7 @@ def daily_summary(readings: DataFrame) -> DataFrame:
 def hosts_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host and UTC day: readings, active span, mean CPU, peak memory
     percent and network bytes sent/received (restart-aware)."""
-    return daily_summary(_readings(spark, tables_dir))
+    return daily_summary(_readings(spark, tables_dir, "bytes_recv", "used_CPU_percent", "used_memory_percent"))
 
 
 def fleet_minute_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +137,7 @@ def scrape_interval_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def network_throughput_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, bytes/s sent and received between consecutive readings at
     most 60 s apart; a counter that fell restarted from zero."""
-    r = _readings(spark, tables_dir).select("instance", "ts", "bytes_sent", "bytes_recv")
+    r = _readings(spark, tables_dir, "bytes_recv").select("instance", "ts", "bytes_sent", "bytes_recv")
     p = with_previous(r, ["instance"], ["bytes_sent", "bytes_recv"])
     secs = seconds_between("ts", "prev_ts")
     p = p.withColumn("seconds", secs).where((F.col("seconds") > 0) & (F.col("seconds") <= RUN_GAP_SECONDS))
@@ -145,7 +150,7 @@ def disk_io_hourly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host and UTC hour: disk bytes and operations from cumulative
     counters (restart-aware), over reading pairs at most 60 s apart."""
     counters = ["read_count", "write_count", "read_bytes", "write_bytes"]
-    r = _readings(spark, tables_dir).select("instance", "ts", *counters)
+    r = _readings(spark, tables_dir, *counters).select("instance", "ts", *counters)
     p = with_previous(r, ["instance"], counters).withColumn("seconds", seconds_between("ts", "prev_ts"))
     ok = (F.col("seconds") > 0) & (F.col("seconds") <= RUN_GAP_SECONDS)
     for c in counters:
@@ -163,7 +168,7 @@ def disk_io_hourly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings where a host's cumulative network counters fell (a reboot)."""
-    r = _readings(spark, tables_dir).select("instance", "ts", "bytes_sent", "bytes_recv")
+    r = _readings(spark, tables_dir, "bytes_recv").select("instance", "ts", "bytes_sent", "bytes_recv")
     p = with_previous(r, ["instance"], ["bytes_sent", "bytes_recv"])
     fell = (F.col("bytes_sent") < F.col("prev_bytes_sent")) | (F.col("bytes_recv") < F.col("prev_bytes_recv"))
     return p.where(F.col("prev_ts").isNotNull() & fell).select(
@@ -196,7 +201,7 @@ def memory_pressure_episodes(spark: SparkSession, tables_dir: str, threshold: fl
                              min_readings: int = 4) -> DataFrame:
     """Stretches of at least ``min_readings`` consecutive readings (each at
     most 60 s after the previous) with used memory percent >= ``threshold``."""
-    r = _readings(spark, tables_dir).select("instance", "ts", "used_memory_percent")
+    r = _readings(spark, tables_dir, "used_memory_percent").select("instance", "ts", "used_memory_percent")
     p = with_previous(r, ["instance"], ["used_memory_percent"])
 
     def high(c):
@@ -215,7 +220,7 @@ def memory_pressure_episodes(spark: SparkSession, tables_dir: str, threshold: fl
 def cpu_zscore_anomalies(spark: SparkSession, tables_dir: str, history: int = 40, limit: float = 3.0) -> DataFrame:
     """Readings whose CPU lies more than ``limit`` population standard
     deviations from the mean of the host's previous ``history`` readings."""
-    r = _readings(spark, tables_dir).select("instance", "ts", F.col("used_CPU_percent").alias("cpu"))
+    r = _readings(spark, tables_dir, "used_CPU_percent").select("instance", "ts", F.col("used_CPU_percent").alias("cpu"))
     blocks = trailing_blocks(number_rows(r, ["instance"]), "ordinal", history)
     prev = Window.partitionBy("instance", "_blk").orderBy("ordinal").rowsBetween(-history, -1)
     w = blocks.select("instance", "ts", "cpu", "_halo", F.count("cpu").over(prev).alias("_n"),
@@ -240,7 +245,7 @@ def cpu_ewma(spark: SparkSession, tables_dir: str, alpha: float = 0.2) -> DataFr
     ever after, an infinity until an opposite one makes NaN."""
     r = 1.0 - alpha
     size = EWMA_WINDOW
-    rows = _readings(spark, tables_dir).select("instance", "ts", F.col("used_CPU_percent").alias("cpu"))
+    rows = _readings(spark, tables_dir, "used_CPU_percent").select("instance", "ts", F.col("used_CPU_percent").alias("cpu"))
     flags = rows.withColumn("_nan", F.when(F.isnan("cpu"), F.col("ts"))) \
         .withColumn("_pinf", F.when(F.col("cpu") == float("inf"), F.col("ts"))) \
         .withColumn("_ninf", F.when(F.col("cpu") == float("-inf"), F.col("ts")))
@@ -275,7 +280,7 @@ def disk_full_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, least-squares line of disk_used over time and the epoch second
     at which it reaches the latest disk_total (only for a growing disk).
     Uses Spark's numerically stable regression aggregates."""
-    r = _readings(spark, tables_dir).withColumn("t", epoch_seconds("ts"))
+    r = _readings(spark, tables_dir, "disk_used", "disk_total").withColumn("t", epoch_seconds("ts"))
     fit = r.groupBy("instance").agg(
         F.count(F.lit(1)).alias("readings"), F.regr_slope("disk_used", "t").alias("b"),
         F.regr_avgx("disk_used", "t").alias("tx"), F.regr_avgy("disk_used", "t").alias("ty"),

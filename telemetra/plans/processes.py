@@ -148,7 +148,7 @@ def process_memory_share_of_host(spark: SparkSession, tables_dir: str) -> DataFr
     """Each process reading's resident memory as a share of its host's physical
     memory in the same cycle."""
     rows = distinct_rows(procs_of(spark, tables_dir)).where(F.col("rss").isNotNull())
-    host = one_reading_per_instant(read_table(spark, tables_dir, "host_readings")).select(
+    host = one_reading_per_instant(read_table(spark, tables_dir, "host_readings"), ["total_memory"]).select(
         "instance", "ts", "total_memory")
     j = rows.join(host, ["instance", "ts"], "inner")
     return j.select("instance", "ts", "pid", "create_time", "name", "rss", "total_memory",
@@ -161,7 +161,7 @@ def host_process_memory_reconciliation(spark: SparkSession, tables_dir: str) ->
     per = rows.groupBy("instance", "ts").agg(
         F.count_distinct(F.struct("pid", "create_time")).alias("processes"),
         F.coalesce(F.sum("wset"), F.lit(0)).cast("long").alias("wset_sum"))
-    host = one_reading_per_instant(read_table(spark, tables_dir, "host_readings")).select(
+    host = one_reading_per_instant(read_table(spark, tables_dir, "host_readings"), ["used_memory"]).select(
         "instance", "ts", "used_memory")
     j = per.join(host, ["instance", "ts"], "inner")
     return j.select("instance", "ts", "processes", "wset_sum", "used_memory",

@@ -23,8 +23,8 @@ def test_metric_and_time_filters_are_pushed(spark):
 
 def test_projection_prunes_columns(spark):
     df = hosts.network_throughput_rates(spark, data_dir("sf0.001"))
-    p = plan(df)
-    assert "used_memory_percent" not in p.split("ReadSchema")[1].split("\n")[0]
+    schemas = [part.split("\n")[0] for part in plan(df).split("ReadSchema")[1:]]
+    assert schemas and all("used_memory_percent" not in r and "disk_total" not in r for r in schemas)
 
 
 def test_targets_are_broadcast(spark):
