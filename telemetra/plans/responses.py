@@ -7,6 +7,7 @@ Invalid or error bodies are quarantined with their reason, never fatal.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +18,17 @@ from telemetra.sources.tables import read_table
 DEFAULT_METRIC = "ProcessesMemory_private"
 
 
-def choose_resource(bodies: DataFrame, metric: str) -> str | None:
+def choose_resource(bodies: DataFrame, metric: str, parsed: DataFrame | None = None) -> str | None:
     """A resource of ``metric`` present in the bodies (the greatest label), used
     as the demonstration parameter of the registered flagship run."""
-    series = R.decode_query_response(bodies).where(F.col("metric") == metric)
+    series = R.decode_query_response(bodies, parsed).where(F.col("metric") == metric)
     row = series.agg(F.max("resource_type").alias("r")).first()
     return row["r"] if row else None
 
 
-def quarantine_bodies(bodies: DataFrame, path: str) -> None:
+def quarantine_bodies(bodies: DataFrame, path: str, parsed: DataFrame | None = None) -> None:
     """Write unparsable and error bodies with their reason to ``path``."""
-    R.unusable_bodies(bodies).write.mode("overwrite").parquet(path)
+    R.unusable_bodies(bodies, parsed).write.mode("overwrite").parquet(path)
 
 
 def resource_history(bodies: DataFrame, metric: str, resource: str) -> DataFrame:
@@ -39,13 +40,15 @@ def resource_history_from_responses(spark: SparkSession, tables_dir: str, metric
                                     resource: str | None = None, quarantine_path: str | None = None) -> DataFrame:
     """Flagship: history of one resource of one metric from saved responses.
 
-    Bad bodies are written to ``quarantine_path`` (a fresh folder below the
+    Every body is parsed once (kept, memory and disk, for the three uses);
+    bad bodies are written to ``quarantine_path`` (a fresh folder below the
     checkpoint root by default) with response_id and reason."""
     bodies = read_table(spark, tables_dir, "query_responses")
+    parsed = R.parse_bodies(bodies).persist(StorageLevel.MEMORY_AND_DISK)
     if resource is None:
-        resource = choose_resource(bodies, metric) or ""
-    quarantine_bodies(bodies, quarantine_path or job_folder(spark, "response_quarantine"))
-    return resource_history(bodies, metric, resource)
+        resource = choose_resource(bodies, metric, parsed) or ""
+    quarantine_bodies(bodies, quarantine_path or job_folder(spark, "response_quarantine"), parsed)
+    return R.resource_frame_from_bodies(bodies, metric, resource, parsed=parsed)
 
 
 def resource_history_raw_text(spark: SparkSession, tables_dir: str, metric: str = DEFAULT_METRIC,

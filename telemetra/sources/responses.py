@@ -44,19 +44,19 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
                          result.alias("result"), reason.alias("reason"))
 
 
-def response_problems(bodies: DataFrame) -> DataFrame:
+def response_problems(bodies: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Responses that cannot deliver series: ``response_id, reason, error``.
     ``error`` carries the server's error text for a status error."""
-    p = parse_bodies(bodies)
+    p = parsed if parsed is not None else parse_bodies(bodies)
     return p.where(F.col("reason").isNotNull()).select(
         "response_id", "reason",
         F.when(F.col("reason") == "status_error", F.col("error")).alias("error"))
 
 
-def unusable_bodies(bodies: DataFrame) -> DataFrame:
+def unusable_bodies(bodies: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Quarantine rows: bodies that are not valid JSON or whose status is not
     success (empty results are valid, they just hold no series)."""
-    return response_problems(bodies).where(F.col("reason").isin("invalid_json", "status_error"))
+    return response_problems(bodies, parsed).where(F.col("reason").isin("invalid_json", "status_error"))
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -70,11 +70,11 @@ def _points(values: Column) -> Column:
         p[1].alias("value_text")))
 
 
-def decode_query_response(bodies: DataFrame) -> DataFrame:
+def decode_query_response(bodies: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per item of ``data.result`` of every usable body: response_id,
     0-based series_pos, metric (``__name__``), resource_type, job, instance,
     the other labels, and the points in body order."""
-    parsed = usable(parse_bodies(bodies))
+    parsed = usable(parsed if parsed is not None else parse_bodies(bodies))
     items = parsed.select("response_id", F.posexplode("result").alias("series_pos", "item"))
     m = F.col("item.metric")
     return items.select(
@@ -97,13 +97,14 @@ def last_matching_series(result: Column, metric: str, resource: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))
 
 
-def resource_frame_from_bodies(bodies: DataFrame, metric: str, resource: str, raw: bool = False) -> DataFrame:
+def resource_frame_from_bodies(bodies: DataFrame, metric: str, resource: str, raw: bool = False,
+                               parsed: DataFrame | None = None) -> DataFrame:
     """The exporter's resource frame: one row per point of the chosen series per
     body, ``response_id, time, values``; ``time`` is epoch seconds as a double,
     ``values`` the value as double (or the original text with ``raw=True``).
 
     Each body is handled on its own inside its row — no shuffle."""
-    parsed = usable(parse_bodies(bodies))
+    parsed = usable(parsed if parsed is not None else parse_bodies(bodies))
     chosen = parsed.select("response_id", last_matching_series(F.col("result"), metric, resource).alias("s"))
     pts = chosen.where(F.col("s").isNotNull()).select(
         "response_id", F.posexplode("s.values").alias("pos", "p"))
