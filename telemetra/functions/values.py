@@ -23,6 +23,11 @@ def epoch_text_to_ts(text) -> Column:
     return F.timestamp_millis(millis)
 
 
+def sample_time(text) -> Column:
+    """A sample's wire time (epoch seconds as text) as a timestamp."""
+    return epoch_text_to_ts(text)
+
+
 def epoch_seconds(ts) -> Column:
     """Timestamp -> epoch seconds as a double with millisecond precision."""
     return F.unix_millis(_col(ts)) / F.lit(1000.0)

@@ -147,3 +147,10 @@ def vanished_counts(procs: DataFrame) -> DataFrame:
         any_null = any_null | F.col(f).isNull()
     per = procs.groupBy("instance", "ts").agg(F.array_sort(F.collect_set(F.when(any_null, F.col("pid")))).alias("pids"))
     return per.select("instance", "ts", F.size("pids").cast("long").alias("vanished"), "pids")
+
+
+def count_vanished(procs: DataFrame) -> DataFrame:
+    """Per instance and cycle, the processes that vanished wholly or partly
+    (exact repeats of a reading count once)."""
+    from telemetra.operators.rows import distinct_rows
+    return vanished_counts(distinct_rows(procs))

@@ -129,3 +129,10 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     """Scan the current-values table."""
     ensure_utc(spark)
     return spark.read.schema(schemas.GAUGE_WRITES).parquet(path).select(*schemas.GAUGE_KEY, "ts", "value", "seq")
+
+
+def store_samples(spark: SparkSession, samples: DataFrame, path: str) -> DataFrame:
+    """Keep samples as history for later range queries (partitioned by UTC day
+    and metric) and return the scan of the stored table."""
+    merge_into_history(spark, samples, path, ("day", "metric"))
+    return read_history(spark, path)

@@ -33,9 +33,9 @@ BODY_SCHEMA = "response_id string, url string, lo timestamp, hi timestamp, body
 
 
 class SlicePartition(InputPartition):
-    def __init__(self, url: str, lo_ms: int, hi_ms: int):
-        super().__init__((url, lo_ms, hi_ms))
-        self.url, self.lo_ms, self.hi_ms = url, lo_ms, hi_ms
+    def __init__(self, url: str, metric: str, lo_ms: int, hi_ms: int):
+        super().__init__((url, metric, lo_ms, hi_ms))
+        self.url, self.metric, self.lo_ms, self.hi_ms = url, metric, lo_ms, hi_ms
 
 
 def fetch_body(url: str, metric: str, lo_ms: int, hi_ms: int, timeout: float) -> str | None:
@@ -59,7 +59,7 @@ def fetch_body(url: str, metric: str, lo_ms: int, hi_ms: int, timeout: float) ->
 class RangeReader(DataSourceReader):
     def __init__(self, options: dict):
         self.urls = [u.strip() for u in options["urls"].split(",") if u.strip()]
-        self.metric = options["metric"]
+        self.metrics = [m.strip() for m in options["metrics"].split(",") if m.strip()]
         self.start_ms = int(options["start_ms"])
         self.end_ms = int(options["end_ms"])
         self.slice_ms = int(options.get("slice_ms", 180_000))
@@ -69,20 +69,20 @@ class RangeReader(DataSourceReader):
         parts, lo = [], self.start_ms
         while lo < self.end_ms:
             hi = min(lo + self.slice_ms, self.end_ms)
-            parts.extend(SlicePartition(u, lo, hi) for u in self.urls)
+            parts.extend(SlicePartition(u, m, lo, hi) for u in self.urls for m in self.metrics)
             lo = hi
         return parts
 
     def read(self, partition: SlicePartition):
-        body = fetch_body(partition.url, self.metric, partition.lo_ms, partition.hi_ms, self.timeout)
-        rid = f"{partition.url}|{self.metric}|{partition.lo_ms}|{partition.hi_ms}"
+        body = fetch_body(partition.url, partition.metric, partition.lo_ms, partition.hi_ms, self.timeout)
+        rid = f"{partition.url}|{partition.metric}|{partition.lo_ms}|{partition.hi_ms}"
         lo = dt.datetime.fromtimestamp(partition.lo_ms / 1000, dt.timezone.utc)
         hi = dt.datetime.fromtimestamp(partition.hi_ms / 1000, dt.timezone.utc)
         yield (rid, partition.url, lo, hi, body if body is not None else "")
 
 
 class RangeSource(DataSource):
-    """Options: urls (comma-separated), metric, start_ms, end_ms, slice_ms
+    """Options: urls and metrics (comma-separated), start_ms, end_ms, slice_ms
     (default 3 minutes), timeout (seconds)."""
 
     @classmethod
@@ -106,11 +106,13 @@ def _ms(t: dt.datetime) -> int:
     return int(t.timestamp() * 1000)
 
 
-def fetch_bodies(spark: SparkSession, urls: list[str], metric: str, start: dt.datetime, end: dt.datetime,
-                 slice_span: dt.timedelta = dt.timedelta(minutes=3), timeout: float = 30.0) -> DataFrame:
-    """Raw response bodies of every (endpoint, slice)."""
+def fetch_bodies(spark: SparkSession, urls: list[str], metric: str | list[str], start: dt.datetime,
+                 end: dt.datetime, slice_span: dt.timedelta = dt.timedelta(minutes=3),
+                 timeout: float = 30.0) -> DataFrame:
+    """Raw response bodies of every (endpoint, metric, slice)."""
     register(spark)
-    return (spark.read.format(FORMAT).option("urls", ",".join(urls)).option("metric", metric)
+    metrics = [metric] if isinstance(metric, str) else list(metric)
+    return (spark.read.format(FORMAT).option("urls", ",".join(urls)).option("metrics", ",".join(metrics))
             .option("start_ms", str(_ms(start))).option("end_ms", str(_ms(end)))
             .option("slice_ms", str(int(slice_span.total_seconds() * 1000))).option("timeout", str(timeout)).load())
 
@@ -134,3 +136,12 @@ def fetch_samples(spark: SparkSession, urls: list[str], metric: str, start: dt.d
     """Raw samples of every series of ``metric`` in ``(start, end]`` from live
     endpoints; bad bodies are left out (see :func:`responses.unusable_bodies`)."""
     return samples_from_bodies(fetch_bodies(spark, urls, metric, start, end, slice_span), metric)
+
+
+def read_metric_api(spark: SparkSession, urls: list[str], metrics: list[str], at: dt.datetime,
+                    span: dt.timedelta = dt.timedelta(minutes=3), slice: dt.timedelta | None = None) -> DataFrame:
+    """Raw samples of every series of each metric in ``(at - span, at]``,
+    fetched by executors in parallel — one request per endpoint, metric and
+    time slice (one slice covering the span unless ``slice`` is given)."""
+    bodies = fetch_bodies(spark, urls, metrics, at - span, at, slice or span)
+    return samples_from_bodies(bodies)

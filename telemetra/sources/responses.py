@@ -70,11 +70,22 @@ def _points(values: Column) -> Column:
         p[1].alias("value_text")))
 
 
-def decode_query_response(bodies: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def decode_query_response(bodies: DataFrame, parsed: DataFrame | None = None, on_error: str = "drop") -> DataFrame:
     """One row per item of ``data.result`` of every usable body: response_id,
     0-based series_pos, metric (``__name__``), resource_type, job, instance,
-    the other labels, and the points in body order."""
-    parsed = usable(parsed if parsed is not None else parse_bodies(bodies))
+    the other labels, and the points in body order.
+
+    ``on_error='drop'`` leaves invalid and error bodies out (quarantine them
+    with :func:`unusable_bodies`); ``'fail'`` makes the job fail on the first
+    such body, when it is evaluated."""
+    parsed = parsed if parsed is not None else parse_bodies(bodies)
+    if on_error == "fail":
+        bad = F.col("reason").isin("invalid_json", "status_error")
+        parsed = parsed.where(~bad | F.raise_error(
+            F.concat(F.lit("unusable response "), F.col("response_id"), F.lit(": "), F.col("reason"))).isNull())
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    parsed = usable(parsed)
     items = parsed.select("response_id", F.posexplode("result").alias("series_pos", "item"))
     m = F.col("item.metric")
     return items.select(

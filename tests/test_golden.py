@@ -188,3 +188,25 @@ def test_host_snapshot(spark):
     assert all_samples(hosts, _procs(spark).where("ts = '2026-02-03 00:00:00'")).count() == 24 + 16
     mp = spark.createDataFrame([(16, 4), (0, 0)], "t long, a long").select(memory_percent("t", "a").alias("m"))
     assert [r.m for r in mp.collect()] == [75.0, None]
+
+
+def test_on_error_fail_and_drop(spark):
+    import pytest
+    b = bodies(spark, ("ok", json.dumps(BODY)), ("cut", json.dumps(BODY)[:40]))
+    assert R.decode_query_response(b).count() == 4
+    with pytest.raises(Exception):
+        R.decode_query_response(b, on_error="fail").count()
+    t = dt.datetime(2026, 2, 3, tzinfo=UTC)
+    scrapes = spark.createDataFrame([("h:1", t, EXPOSITION)], schemas.EXPOSITION_SCRAPES)
+    assert X.parse_exposition(scrapes).count() == 4
+    with pytest.raises(Exception):
+        X.parse_exposition(scrapes, on_error="fail").count()
+
+
+def test_render_exposition_from_writes(spark):
+    t = dt.datetime(2026, 2, 3, tzinfo=UTC)
+    w = spark.createDataFrame([("MEMORY", 'a"b\\c', "h", t, 1.5, 1), ("MEMORY", 'a"b\\c', "h", t, 2.5, 2),
+                               ("NOPE", "x", "h", t, 1.0, 0)], schemas.GAUGE_WRITES)
+    cat = spark.createDataFrame([("MEMORY", "Memory ", "gauge", ["resource_type"])], schemas.METRIC_CATALOG)
+    body = X.render_exposition(w, cat).first().body
+    assert body == '# HELP MEMORY Memory \n# TYPE MEMORY gauge\nMEMORY{resource_type="a\\"b\\\\c"} 2.5\n'
