@@ -80,9 +80,12 @@ def decode_query_response(bodies: DataFrame, parsed: DataFrame | None = None, on
     such body, when it is evaluated."""
     parsed = parsed if parsed is not None else parse_bodies(bodies)
     if on_error == "fail":
+        # The raise sits in the reason column itself, so the usable-body
+        # filter below has to evaluate it for every unusable body.
         bad = F.col("reason").isin("invalid_json", "status_error")
-        parsed = parsed.where(~bad | F.raise_error(
-            F.concat(F.lit("unusable response "), F.col("response_id"), F.lit(": "), F.col("reason"))).isNull())
+        parsed = parsed.withColumn("reason", F.when(bad, F.raise_error(
+            F.concat(F.lit("unusable response "), F.col("response_id"), F.lit(": "), F.col("reason"))))
+            .otherwise(F.col("reason")))
     elif on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'fail'")
     parsed = usable(parsed)
