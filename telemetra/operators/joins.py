@@ -13,6 +13,8 @@ from telemetra.operators.rows import latest_by
 from telemetra.schemas import GAUGE_KEY
 
 BROADCAST_ROW_LIMIT = 200_000
+# Most ticks generated from one row at a time by the as-of resampler.
+TICKS_PER_CHUNK = 5760
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -76,10 +78,17 @@ def scrape_asof(writes: DataFrame, start=None, end=None, step: dt.timedelta = dt
         hi = F.least(hi, _micros(end))
     if max_age is not None:
         hi = F.least(hi, ts_us + int(max_age.total_seconds() * 1_000_000) - 1)
-    first = F.ceil(lo / F.lit(step_us)).cast("long") * step_us
-    lastt = F.floor(hi / F.lit(step_us)).cast("long") * step_us
+    first = F.ceil(lo / F.lit(step_us)).cast("long")
+    lastt = F.floor(hi / F.lit(step_us)).cast("long")
     with_ticks = spans.select(*GAUGE_KEY, "ts", "value", first.alias("_f"), lastt.alias("_l")) \
         .where(F.col("_l").isNotNull() & (F.col("_f") <= F.col("_l")))
-    ticks = with_ticks.select(*GAUGE_KEY, "ts", "value",
-                              F.explode(F.sequence("_f", "_l", F.lit(step_us).cast("long"))).alias("_t"))
-    return ticks.select(*GAUGE_KEY, F.timestamp_micros("_t").alias("tick"), "ts", "value")
+    # A write silent for months covers millions of ticks. Cut its span into
+    # chunks of at most TICKS_PER_CHUNK ticks first, so no generated array
+    # outgrows one chunk and the rows spread over tasks after the explode.
+    chunk = F.explode(F.sequence(F.floor(F.col("_f") / TICKS_PER_CHUNK).cast("long"),
+                                 F.floor(F.col("_l") / TICKS_PER_CHUNK).cast("long"))).alias("_c")
+    chunks = with_ticks.select(*GAUGE_KEY, "ts", "value", "_f", "_l", chunk)
+    c_lo = F.greatest(F.col("_f"), F.col("_c") * TICKS_PER_CHUNK)
+    c_hi = F.least(F.col("_l"), F.col("_c") * TICKS_PER_CHUNK + (TICKS_PER_CHUNK - 1))
+    ticks = chunks.select(*GAUGE_KEY, "ts", "value", F.explode(F.sequence(c_lo, c_hi)).alias("_t"))
+    return ticks.select(*GAUGE_KEY, F.timestamp_micros(F.col("_t") * step_us).alias("tick"), "ts", "value")

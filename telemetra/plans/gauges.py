@@ -18,7 +18,6 @@ from telemetra.sources.history import current_values, read_current, upsert_curre
 from telemetra.sources.tables import read_table
 
 STEP = dt.timedelta(seconds=15)
-STALENESS = dt.timedelta(minutes=5)
 
 
 def writes_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,9 +55,10 @@ def publish_exposition(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 
 def scrape_ticks_asof(spark: SparkSession, tables_dir: str, start=None, end=None, step: dt.timedelta = STEP,
-                      max_age: dt.timedelta | None = STALENESS) -> DataFrame:
+                      max_age: dt.timedelta | None = None) -> DataFrame:
     """Resample writes onto the scrape grid: each tick sees the last write at or
-    before it, here only while it is younger than ``max_age``. ``end``
+    before it (only while it is younger than ``max_age`` when one is given, so
+    by default a silent series repeats its last value to ``end``). ``end``
     defaults to the newest write."""
     writes = writes_of(spark, tables_dir)
     if end is None:
@@ -88,5 +88,4 @@ t AS (SELECT metric, resource_type, instance,
 SELECT t.metric, t.resource_type, t.instance, t.tick, w.ts, w.value
 FROM t ASOF JOIN w ON t.metric = w.metric AND t.resource_type = w.resource_type AND t.instance = w.instance
                    AND t.tick >= (w.ts AT TIME ZONE 'UTC')
-WHERE epoch_us(t.tick) - epoch_us(w.ts AT TIME ZONE 'UTC') < 300000000
 """

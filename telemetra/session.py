@@ -48,14 +48,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when neither is set, as in a local test session, a fresh folder is made and
-    registered so ``DataFrame.checkpoint()`` works.
+    when neither is set *and* the session runs in local mode, a fresh folder is
+    made and registered so ``DataFrame.checkpoint()`` works; a cluster session
+    without a shared folder is an error, because a machine-local folder would
+    not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="telemetra-")
+        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
