@@ -50,7 +50,7 @@ def _micros(ts) -> F.Column:
 
 
 def scrape_asof(writes: DataFrame, start=None, end=None, step: dt.timedelta = dt.timedelta(seconds=15),
-                max_age: dt.timedelta | None = None) -> DataFrame:
+                max_age: dt.timedelta | None = None, partitions: int | None = None) -> DataFrame:
     """Backward as-of join of scrape ticks to gauge writes.
 
     Ticks are multiples of ``step`` since the epoch in ``[start, end]``. Each
@@ -60,8 +60,13 @@ def scrape_asof(writes: DataFrame, start=None, end=None, step: dt.timedelta = dt
 
     Instead of joining every tick against every write, each write is turned
     into the span of ticks it covers — up to the next write of its series —
-    and that span is generated with ``sequence``; the only shuffle is the
-    bucketed "previous write" lookup.
+    and that span is generated with ``sequence``.
+
+    The output is usually hundreds of times larger than the writes, so the
+    spans are spread over ``partitions`` tasks (default: the session's
+    shuffle partitions) by an explicit repartition, which adaptive execution
+    does not coalesce — otherwise the few small post-shuffle partitions of
+    writes would generate every tick in one or two tasks.
     """
     step_us = int(step.total_seconds() * 1_000_000)
     one = latest_by(writes, [*GAUGE_KEY, "ts"], ["seq", "value"], payload=["seq", "value"])
@@ -90,5 +95,8 @@ def scrape_asof(writes: DataFrame, start=None, end=None, step: dt.timedelta = dt
     chunks = with_ticks.select(*GAUGE_KEY, "ts", "value", "_f", "_l", chunk)
     c_lo = F.greatest(F.col("_f"), F.col("_c") * TICKS_PER_CHUNK)
     c_hi = F.least(F.col("_l"), F.col("_c") * TICKS_PER_CHUNK + (TICKS_PER_CHUNK - 1))
-    ticks = chunks.select(*GAUGE_KEY, "ts", "value", F.explode(F.sequence(c_lo, c_hi)).alias("_t"))
+    pieces = chunks.select(*GAUGE_KEY, "ts", "value", c_lo.alias("_lo"), c_hi.alias("_hi"))
+    n = partitions or int(writes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = pieces.repartition(n, *GAUGE_KEY, "_lo")
+    ticks = pieces.select(*GAUGE_KEY, "ts", "value", F.explode(F.sequence("_lo", "_hi")).alias("_t"))
     return ticks.select(*GAUGE_KEY, F.timestamp_micros(F.col("_t") * step_us).alias("tick"), "ts", "value")
