@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from telemetra.schemas import PROCESS_FIELDS, process_suffix
 
-_SCIENTIFIC = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,21 +18,25 @@ def plain_decimal(x) -> Column:
     ``1700000000.25``, ``0.0``.
 
     The JVM prints doubles in shortest form but switches to scientific notation
-    outside [1e-3, 1e7); the mantissa digits are shifted back into plain
-    notation with string functions, so the expression stays in codegen.
+    outside [1e-3, 1e7). Read back as a decimal, that text is the same number
+    exactly, and the decimal's own text is plain; trailing zeros are then
+    trimmed down to one fractional digit. Magnitudes below 1e-21, beyond what a
+    38-digit decimal holds, have their mantissa digits shifted right instead.
+    (From 1e16 upwards the JVM's shortest form may carry one digit more than
+    strictly needed; epoch times are far below that.)
     """
     s = _col(x).cast("string")
-    sign = F.regexp_extract(s, _SCIENTIFIC, 1)
-    digits = F.regexp_replace(
-        F.concat(F.regexp_extract(s, _SCIENTIFIC, 2), F.regexp_extract(s, _SCIENTIFIC, 3)), "0+$", "")
-    exp = F.regexp_extract(s, _SCIENTIFIC, 4).cast("int")
-    n = F.length(digits)
-    whole = n <= exp + 1
-    int_part = F.when(exp < 0, F.lit("0")).when(
-        whole, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))).otherwise(F.substring(digits, F.lit(1), exp + 1))
-    frac_part = F.when(exp < 0, F.concat(F.repeat(F.lit("0"), -exp - 1), digits)).when(
-        whole, F.lit("0")).otherwise(F.substring(digits, exp + 2, n))
-    return F.when(~s.rlike(_SCIENTIFIC), s).otherwise(F.concat(sign, int_part, F.lit("."), frac_part))
+    exp = F.substring_index(s, "E", -1).try_cast("int")
+    # below 1e-21: "-d.dddE-n" -> "-0." + (n - 1) zeros + "dddd"
+    mantissa = F.substring_index(s, "E", 1)
+    tiny = F.concat(F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit("")), F.lit("0."),
+                    F.repeat(F.lit("0"), -exp - 1), F.regexp_replace(mantissa, r"^-|\.", ""))
+    plain = (F.when(~s.contains("E"), s)
+             .when(exp >= 0, s.try_cast("decimal(38,16)").cast("string"))
+             .when(exp >= -21, s.try_cast("decimal(38,37)").cast("string"))
+             .otherwise(tiny))
+    trimmed = F.regexp_replace(plain, "0+$", "")
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 
 
 def process_label(name, pid, create_time, field: str) -> Column:
