@@ -32,6 +32,16 @@ def distinct_rows(df: DataFrame) -> DataFrame:
         *[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns])
 
 
+def distinct_rows_clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`distinct_rows`, with the rows hash-partitioned by ``keys`` first.
+
+    The de-duplication is then satisfied by that partitioning, and so is any
+    later aggregate or window whose grouping includes ``keys`` (per reading,
+    per cycle): one shuffle of the readings serves them all. ``keys`` should be
+    fine-grained (instance and ts), never a single hot column."""
+    return distinct_rows(df.repartition(*keys))
+
+
 def with_label_key(df: DataFrame, labels: str = "labels", key: str = "label_key") -> DataFrame:
     """Add a canonical, hashable form of the label map for grouping and joins."""
     return df.withColumn(key, label_entries(labels))

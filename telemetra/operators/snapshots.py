@@ -152,5 +152,5 @@ def vanished_counts(procs: DataFrame) -> DataFrame:
 def count_vanished(procs: DataFrame) -> DataFrame:
     """Per instance and cycle, the processes that vanished wholly or partly
     (exact repeats of a reading count once)."""
-    from telemetra.operators.rows import distinct_rows
-    return vanished_counts(distinct_rows(procs))
+    from telemetra.operators.rows import distinct_rows_clustered
+    return vanished_counts(distinct_rows_clustered(procs, ["instance", "ts"]))

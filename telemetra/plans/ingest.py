@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.labels import label_entries
 from telemetra.operators.joins import attach_target_labels, keep_declared
-from telemetra.operators.rows import distinct_rows, latest_by
+from telemetra.operators.rows import distinct_rows, distinct_rows_clustered, latest_by
 from telemetra.operators.snapshots import (host_history_samples, host_samples, process_history_samples,
                                           process_memory_samples, vanished_counts)
 from telemetra.session import job_folder
@@ -30,7 +30,8 @@ def host_reading_samples(hosts: DataFrame, targets: DataFrame) -> DataFrame:
 def ingest_host_readings(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
     """Turn host readings into samples scoped to listed targets and merge them
     into the sample history (partitioned by UTC day and metric)."""
-    hosts = distinct_rows(read_table(spark, tables_dir, "host_readings")).persist(StorageLevel.MEMORY_AND_DISK)
+    hosts = distinct_rows_clustered(read_table(spark, tables_dir, "host_readings"), ["instance", "ts"]) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     targets = read_table(spark, tables_dir, "scrape_targets")
     samples = attach_target_labels(host_samples(hosts), targets).select(
         "metric", "resource_type", "job", "instance", "ts", "value", "seq")
@@ -43,7 +44,8 @@ def ingest_process_readings(spark: SparkSession, tables_dir: str, history_path:
                             vanished_path: str | None = None) -> DataFrame:
     """Turn process readings into the twelve per-process memory samples (partial
     reads keep what was read) and report vanished processes per cycle."""
-    procs = distinct_rows(read_table(spark, tables_dir, "process_readings")).persist(StorageLevel.MEMORY_AND_DISK)
+    procs = distinct_rows_clustered(read_table(spark, tables_dir, "process_readings"), ["instance", "ts"]) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     merge_into_history(spark, process_history_samples(procs), history_path or job_folder(spark, "history"),
                        ("day", "metric"), unique=True)
     vanished_counts(procs).write.mode("overwrite").parquet(vanished_path or job_folder(spark, "vanished"))

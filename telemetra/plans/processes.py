@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.labels import parse_process_label, plain_decimal
 from telemetra.functions.values import epoch_seconds, utc_day, utc_hour
 from telemetra.operators.joins import broadcast_if_small
-from telemetra.operators.rows import distinct_rows
+from telemetra.operators.rows import distinct_rows, distinct_rows_clustered
 from telemetra.operators.snapshots import keep_partial_reads, vanished_counts
 from telemetra.plans.hosts import one_reading_per_instant
 from telemetra.schemas import PROCESS_FAMILY_PREFIX, PROCESS_FIELDS
@@ -46,7 +46,7 @@ def _all_present():
 def vanished_process_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instance and cycle: number and ascending list of pids that vanished
     wholly or partly during the read."""
-    return vanished_counts(distinct_rows(procs_of(spark, tables_dir)))
+    return vanished_counts(distinct_rows_clustered(procs_of(spark, tables_dir), ["instance", "ts"]))
 
 
 def clean_partial_process_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
