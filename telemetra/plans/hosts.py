@@ -175,6 +175,25 @@ def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "instance", "ts", "prev_ts", "prev_bytes_sent", "bytes_sent", "prev_bytes_recv", "bytes_recv")
 
 
+def host_uptime_from_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, its boot segments: the stretches of readings between falls of
+    the cumulative network counters (a fall means the host rebooted in
+    between). One row per segment: ``boot_ts`` (its first reading),
+    ``rebooted`` (true when a counter fall opens it; false for the host's
+    first segment, whose boot is not observed), ``last_ts``, ``readings`` and
+    ``uptime_seconds`` (from the first to the last reading of the segment)."""
+    r = _readings(spark, tables_dir, "bytes_recv").select("instance", "ts", "bytes_sent", "bytes_recv")
+    p = with_previous(r, ["instance"], ["bytes_sent", "bytes_recv"])
+    fell = (F.col("bytes_sent") < F.col("prev_bytes_sent")) | (F.col("bytes_recv") < F.col("prev_bytes_recv"))
+    p = p.withColumn("_start", F.col("prev_ts").isNull() | fell)
+    segs = label_runs(p, ["instance"], F.col("_start"), out="boot_ts")
+    out = segs.groupBy("instance", "boot_ts").agg(
+        F.max(F.when(F.col("_start"), F.col("prev_ts").isNotNull())).alias("rebooted"),
+        F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("readings"))
+    return out.select("instance", "boot_ts", "rebooted", "last_ts", "readings",
+                      seconds_between("last_ts", "boot_ts").alias("uptime_seconds"))
+
+
 # ------------------------------------------------------------ runs and gaps
 def collector_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collector runs (readings at most 60 s apart) and whether the host
@@ -440,6 +459,16 @@ p AS (SELECT instance, ts, bytes_sent, bytes_recv, lag(ts) OVER w AS pts, lag(by
 SELECT instance, ts, pts AS prev_ts, pbs AS prev_bytes_sent, bytes_sent, pbr AS prev_bytes_recv, bytes_recv
 FROM p WHERE pts IS NOT NULL AND (bytes_sent < pbs OR bytes_recv < pbr)
 """
+HOST_UPTIME_FROM_COUNTERS_SQL = "WITH " + _ONE_PER_TS + """,
+p AS (SELECT instance, ts, lag(ts) OVER w AS pts,
+             bytes_sent < lag(bytes_sent) OVER w OR bytes_recv < lag(bytes_recv) OVER w AS fell
+      FROM r WINDOW w AS (PARTITION BY instance ORDER BY ts)),
+s AS (SELECT *, (pts IS NULL OR fell) AS st FROM p),
+g AS (SELECT *, sum(st::INTEGER) OVER (PARTITION BY instance ORDER BY ts) AS rn FROM s)
+SELECT instance, min(ts) AS boot_ts, bool_or(CASE WHEN st THEN pts IS NOT NULL END) AS rebooted,
+       max(ts) AS last_ts, count(*) AS readings, (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS uptime_seconds
+FROM g GROUP BY instance, rn
+"""
 COLLECTOR_RUNS_SQL = "WITH " + _ONE_PER_TS + f""",
 p AS (SELECT instance, ts, bytes_sent, lag(ts) OVER w AS pts, lag(bytes_sent) OVER w AS pbs
       FROM r WINDOW w AS (PARTITION BY instance ORDER BY ts)),

@@ -43,6 +43,30 @@ def _all_present():
     return c
 
 
+def process_memory_by_name_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per process name and UTC day: how many processes ran under the name
+    (told apart by instance, pid and creation time), their readings, and the
+    mean and peak resident (rss) and private memory — to size services
+    across the fleet. Rows repeated exactly count once; rows without a name
+    are left out; a field that was not read is left out of its mean and peak.
+
+    Readings are first reduced per process and day (a map-side combinable
+    aggregate keyed by the process, so a name shared by thousands of
+    processes never meets in one task until it is one row per process)."""
+    rows = distinct_rows(procs_of(spark, tables_dir)).where(F.col("name").isNotNull())
+    per_proc = rows.groupBy("name", utc_day("ts").alias("day"), *PROCESS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("rss").cast("double")).alias("rss_sum"), F.count("rss").alias("rss_n"),
+        F.max("rss").alias("rss_max"),
+        F.sum(F.col("private").cast("double")).alias("private_sum"), F.count("private").alias("private_n"),
+        F.max("private").alias("private_max"))
+    return per_proc.groupBy("name", "day").agg(
+        F.count(F.lit(1)).alias("processes"), F.sum("n").alias("readings"),
+        F.try_divide(F.sum("rss_sum"), F.sum("rss_n")).alias("avg_rss"), F.max("rss_max").alias("max_rss"),
+        F.try_divide(F.sum("private_sum"), F.sum("private_n")).alias("avg_private"),
+        F.max("private_max").alias("max_private"))
+
+
 def vanished_process_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instance and cycle: number and ascending list of pids that vanished
     wholly or partly during the read."""
@@ -265,6 +289,16 @@ def _plain_decimal_sql(x: str) -> str:
             f"ELSE {x}::VARCHAR END")
 
 
+PROCESS_MEMORY_BY_NAME_DAILY_SQL = """
+WITH p AS (SELECT name, CAST(ts AS DATE) AS day, instance, pid, create_time, count(*) AS n,
+                  sum(rss::DOUBLE) AS rs, count(rss) AS rn, max(rss) AS rm,
+                  sum(private::DOUBLE) AS ps, count(private) AS pn, max(private) AS pm
+           FROM (SELECT DISTINCT * FROM process_readings) WHERE name IS NOT NULL
+           GROUP BY name, day, instance, pid, create_time)
+SELECT name, day, count(*) AS processes, sum(n) AS readings, sum(rs) / nullif(sum(rn), 0) AS avg_rss,
+       max(rm) AS max_rss, sum(ps) / nullif(sum(pn), 0) AS avg_private, max(pm) AS max_private
+FROM p GROUP BY name, day
+"""
 VANISHED_PROCESS_REPORT_SQL = f"""
 SELECT instance, ts, count(DISTINCT CASE WHEN {_ANY_NULL} THEN pid END) AS vanished,
        coalesce(list_sort(list(DISTINCT pid) FILTER (WHERE {_ANY_NULL})), []::BIGINT[]) AS pids

@@ -40,6 +40,7 @@ CASES = [
     ("hosts", "disk_io_hourly_rates", "DISK_IO_HOURLY_RATES_SQL"),
     ("hosts", "counter_resets", "COUNTER_RESETS_SQL"),
     ("hosts", "collector_runs", "COLLECTOR_RUNS_SQL"),
+    ("hosts", "host_uptime_from_counters", "HOST_UPTIME_FROM_COUNTERS_SQL"),
     ("hosts", "collection_gaps", "COLLECTION_GAPS_SQL"),
     ("hosts", "memory_pressure_episodes", "MEMORY_PRESSURE_EPISODES_SQL"),
     ("hosts", "cpu_zscore_anomalies", "CPU_ZSCORE_ANOMALIES_SQL"),
@@ -54,6 +55,7 @@ CASES = [
     ("processes", "top_processes_by_private_memory", "TOP_PROCESSES_BY_PRIVATE_MEMORY_SQL"),
     ("processes", "fleet_top_process_names", "FLEET_TOP_PROCESS_NAMES_SQL"),
     ("processes", "process_lifetimes", "PROCESS_LIFETIMES_SQL"),
+    ("processes", "process_memory_by_name_daily", "PROCESS_MEMORY_BY_NAME_DAILY_SQL"),
     ("processes", "pid_reuse", "PID_REUSE_SQL"),
     ("processes", "memory_growth_suspects", "MEMORY_GROWTH_SUSPECTS_SQL"),
     ("processes", "process_memory_share_of_host", "PROCESS_MEMORY_SHARE_OF_HOST_SQL"),
