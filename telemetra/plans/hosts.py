@@ -361,8 +361,8 @@ def validate_host_readings(spark: SparkSession, tables_dir: str, out_dir: str |
     quarantined and the rest written on unchanged under ``out_dir``."""
     bad, clean = validate_readings(readings_of(spark, tables_dir))
     out = out_dir or job_folder(spark, "validate_host_readings")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    clean.write.mode("errorifexists").parquet(f"{out}/clean")
     return bad.select("instance", "ts", "seq", F.explode("rules").alias("rule"))
 
 

@@ -48,7 +48,7 @@ def ingest_process_readings(spark: SparkSession, tables_dir: str, history_path:
         .persist(StorageLevel.MEMORY_AND_DISK)
     merge_into_history(spark, process_history_samples(procs), history_path or job_folder(spark, "history"),
                        ("day", "metric"), unique=True)
-    vanished_counts(procs).write.mode("overwrite").parquet(vanished_path or job_folder(spark, "vanished"))
+    vanished_counts(procs).write.mode("errorifexists").parquet(vanished_path or job_folder(spark, "vanished"))
     return process_memory_samples(procs)
 
 
@@ -70,7 +70,7 @@ def ingest_exposition_scrapes(spark: SparkSession, tables_dir: str, history_path
     samples = exposition_samples(lines, read_table(spark, tables_dir, "scrape_targets"),
                                  read_table(spark, tables_dir, "metric_catalog")).persist(StorageLevel.MEMORY_AND_DISK)
     lines.where(F.col("kind") == "error").select("instance", F.col("scrape_ts").alias("ts"), "line_no", "line") \
-        .write.mode("overwrite").parquet(quarantine_path or job_folder(spark, "exposition_quarantine"))
+        .write.mode("errorifexists").parquet(quarantine_path or job_folder(spark, "exposition_quarantine"))
     merge_into_history(spark, samples, history_path or job_folder(spark, "history"), ("day", "metric"))
     lines.unpersist()
     return samples
@@ -91,7 +91,7 @@ def ingest_query_responses(spark: SparkSession, tables_dir: str, history_path: s
     """Decode every saved response into samples, keep points repeated across
     responses once, quarantine bad bodies and store the samples."""
     bodies = read_table(spark, tables_dir, "query_responses")
-    R.unusable_bodies(bodies).write.mode("overwrite").parquet(
+    R.unusable_bodies(bodies).write.mode("errorifexists").parquet(
         quarantine_path or job_folder(spark, "response_quarantine"))
     samples = response_history_samples(bodies).persist(StorageLevel.MEMORY_AND_DISK)
     merge_into_history(spark, samples.drop("value_text", "response_id"),

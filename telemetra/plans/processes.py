@@ -242,7 +242,7 @@ def validate_process_readings(spark: SparkSession, tables_dir: str, quarantine_p
     than a plain partial read are quarantined."""
     checked = process_issue_checks(distinct_rows(procs_of(spark, tables_dir)))
     bad = checked.where(F.exists("issues", lambda x: x != F.lit("partial")))
-    bad.write.mode("overwrite").parquet(quarantine_path or job_folder(spark, "process_quarantine"))
+    bad.write.mode("errorifexists").parquet(quarantine_path or job_folder(spark, "process_quarantine"))
     return checked.select("instance", "ts", "pid", "create_time", F.explode("issues").alias("issue"))
 
 

@@ -28,7 +28,7 @@ def choose_resource(bodies: DataFrame, metric: str, parsed: DataFrame | None = N
 
 def quarantine_bodies(bodies: DataFrame, path: str, parsed: DataFrame | None = None) -> None:
     """Write unparsable and error bodies with their reason to ``path``."""
-    R.unusable_bodies(bodies, parsed).write.mode("overwrite").parquet(path)
+    R.unusable_bodies(bodies, parsed).write.mode("errorifexists").parquet(path)
 
 
 def resource_history(bodies: DataFrame, metric: str, resource: str) -> DataFrame:
