@@ -32,13 +32,21 @@ def distinct_rows(df: DataFrame) -> DataFrame:
         *[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns])
 
 
-def distinct_rows_clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def distinct_rows_clustered(df: DataFrame, keys: Sequence[str], spread: bool = False) -> DataFrame:
     """:func:`distinct_rows`, with the rows hash-partitioned by ``keys`` first.
 
     The de-duplication is then satisfied by that partitioning, and so is any
     later aggregate or window whose grouping includes ``keys`` (per reading,
     per cycle): one shuffle of the readings serves them all. ``keys`` should be
-    fine-grained (instance and ts), never a single hot column."""
+    fine-grained (instance and ts), never a single hot column.
+
+    ``spread=True`` fixes the partition count to the session's shuffle
+    partitions, which adaptive execution does not coalesce: for rows that are
+    few but expensive downstream (whole scrape bodies split into lines and
+    parsed), so the work is not packed into one or two tasks."""
+    if spread:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return distinct_rows(df.repartition(n, *keys))
     return distinct_rows(df.repartition(*keys))
 
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetra.operators.rows import distinct_rows
+from telemetra.operators.rows import distinct_rows_clustered
 from telemetra.sources import exposition as X
 from telemetra.sources.tables import read_table
 
 
 def scrapes_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Captured scrapes, repeated deliveries counted once."""
-    return distinct_rows(read_table(spark, tables_dir, "exposition_scrapes"))
+    """Captured scrapes, repeated deliveries counted once, spread over the
+    session's shuffle partitions for the per-line parsing that follows."""
+    return distinct_rows_clustered(read_table(spark, tables_dir, "exposition_scrapes"), ["instance", "ts"],
+                                   spread=True)
 
 
 def parse_exposition(spark: SparkSession, tables_dir: str) -> DataFrame:

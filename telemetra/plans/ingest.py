@@ -65,7 +65,8 @@ def ingest_exposition_scrapes(spark: SparkSession, tables_dir: str, history_path
     """Parse captured bodies into samples of declared families for listed
     targets; malformed lines go to quarantine with instance, ts, line number
     and text. Bodies are split into lines once for both outputs."""
-    scrapes = distinct_rows(read_table(spark, tables_dir, "exposition_scrapes"))
+    scrapes = distinct_rows_clustered(read_table(spark, tables_dir, "exposition_scrapes"), ["instance", "ts"],
+                                      spread=True)
     lines = X.explode_lines(scrapes).persist(StorageLevel.MEMORY_AND_DISK)
     samples = exposition_samples(lines, read_table(spark, tables_dir, "scrape_targets"),
                                  read_table(spark, tables_dir, "metric_catalog")).persist(StorageLevel.MEMORY_AND_DISK)
