@@ -46,9 +46,10 @@ def ingest_process_readings(spark: SparkSession, tables_dir: str, history_path:
     reads keep what was read) and report vanished processes per cycle."""
     procs = distinct_rows_clustered(read_table(spark, tables_dir, "process_readings"), ["instance", "ts"]) \
         .persist(StorageLevel.MEMORY_AND_DISK)
+    # the side table first: a refused folder stops the job before the merge
+    vanished_counts(procs).write.mode("errorifexists").parquet(vanished_path or job_folder(spark, "vanished"))
     merge_into_history(spark, process_history_samples(procs), history_path or job_folder(spark, "history"),
                        ("day", "metric"), unique=True)
-    vanished_counts(procs).write.mode("errorifexists").parquet(vanished_path or job_folder(spark, "vanished"))
     return process_memory_samples(procs)
 
 

@@ -33,3 +33,16 @@ def test_process_history_is_reduced_samples(spark, scratch):
     sql = STORED_HOST_SQL.format(q="SELECT metric, resource_type, NULL::VARCHAR AS job, instance, ts, value, seq FROM ("
                                  + ingest.INGEST_PROCESS_READINGS_SQL + ")")
     assert diff(got, duck(folder), sql) is None
+
+
+def test_side_outputs_never_replace_an_existing_folder(spark, scratch):
+    import pytest
+    folder = data_dir("sf0.001")
+    taken = os.path.join(scratch, "taken")
+    os.makedirs(taken)
+    with open(os.path.join(taken, "keep.txt"), "w") as f:
+        f.write("not ours\n")
+    with pytest.raises(Exception):
+        ingest.ingest_process_readings(spark, folder, history_path=os.path.join(scratch, "h"), vanished_path=taken)
+    assert os.listdir(taken) == ["keep.txt"]
+    assert not os.path.exists(os.path.join(scratch, "h"))
