@@ -111,7 +111,8 @@ def process_label_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_processes_by_private_memory(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Per host and cycle, the ``k`` processes with the most private memory
     among complete reads (ties: lower pid, then earlier creation)."""
-    rows = distinct_rows(procs_of(spark, tables_dir)).where(_all_present() & F.col("create_time").isNotNull())
+    rows = distinct_rows_clustered(procs_of(spark, tables_dir), ["instance", "ts"]) \
+        .where(_all_present() & F.col("create_time").isNotNull())
     per = rows.groupBy("instance", "ts", "pid", "create_time").agg(F.max(F.struct("private", "name")).alias("_m"))
     w = Window.partitionBy("instance", "ts").orderBy(F.col("_m.private").desc(), F.col("pid").asc(),
                                                       F.col("create_time").asc())
@@ -171,7 +172,7 @@ def memory_growth_suspects(spark: SparkSession, tables_dir: str, min_points: int
 def process_memory_share_of_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each process reading's resident memory as a share of its host's physical
     memory in the same cycle."""
-    rows = distinct_rows(procs_of(spark, tables_dir)).where(F.col("rss").isNotNull())
+    rows = distinct_rows_clustered(procs_of(spark, tables_dir), ["instance", "ts"]).where(F.col("rss").isNotNull())
     host = one_reading_per_instant(read_table(spark, tables_dir, "host_readings"), ["total_memory"]).select(
         "instance", "ts", "total_memory")
     j = rows.join(host, ["instance", "ts"], "inner")
@@ -181,7 +182,7 @@ def process_memory_share_of_host(spark: SparkSession, tables_dir: str) -> DataFr
 
 def host_process_memory_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cycle, summed process working sets against the host's used memory."""
-    rows = distinct_rows(procs_of(spark, tables_dir))
+    rows = distinct_rows_clustered(procs_of(spark, tables_dir), ["instance", "ts"])
     per = rows.groupBy("instance", "ts").agg(
         F.count_distinct(F.struct("pid", "create_time")).alias("processes"),
         F.coalesce(F.sum("wset"), F.lit(0)).cast("long").alias("wset_sum"))
