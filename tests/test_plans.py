@@ -46,3 +46,23 @@ def test_batch_queries_use_no_python_udfs(spark):
 def test_latest_value_is_a_partial_aggregate(spark):
     p = plan(history.latest_gauge_values(spark, data_dir("sf0.001")))
     assert "partial_max" in p and "Window" not in p
+
+
+def test_tick_generation_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from telemetra.plans import gauges
+    df = gauges.scrape_ticks_asof(spark, data_dir("sf0.001"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert df.rdd.getNumPartitions() == n
+    sizes = [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 0.9 * sum(sizes)
+
+
+def test_process_ingest_shuffles_readings_once(spark):
+    from telemetra.operators.rows import distinct_rows_clustered
+    from telemetra.operators.snapshots import process_history_samples, vanished_counts
+    procs = distinct_rows_clustered(read_table(spark, data_dir("sf0.001"), "process_readings"), ["instance", "ts"])
+    for df in (process_history_samples(procs), vanished_counts(procs)):
+        df.write.format("noop").mode("overwrite").save()
+        assert plan(df).count("Exchange") == 1
