@@ -161,7 +161,8 @@ def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_metric = per_series.groupBy("metric").agg(F.count(F.lit(1)).alias("series"), F.sum("n").alias("samples"))
     inst = rows.select("metric", "instance").distinct().groupBy("metric").agg(F.count(F.lit(1)).alias("instances"))
     stats = per_metric.join(inst, "metric", "left")
-    out = F.broadcast(catalog.withColumn("declared", F.lit(True))).join(stats, "metric", "full")
+    # both sides hold one row per metric (a full outer join cannot broadcast)
+    out = catalog.withColumn("declared", F.lit(True)).join(stats, "metric", "full")
     return out.select("metric", F.coalesce("declared", F.lit(False)).alias("declared"),
                       F.coalesce("series", F.lit(0)).cast("long").alias("series"),
                       F.coalesce("samples", F.lit(0)).cast("long").alias("samples"),
