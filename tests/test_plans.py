@@ -62,6 +62,7 @@ def test_tick_generation_is_spread_over_tasks(spark):
 def test_process_ingest_shuffles_readings_once(spark):
     from telemetra.operators.rows import distinct_rows_clustered
     from telemetra.operators.snapshots import process_history_samples, vanished_counts
+    spark.catalog.clearCache()  # earlier tests may have cached the same readings
     procs = distinct_rows_clustered(read_table(spark, data_dir("sf0.001"), "process_readings"), ["instance", "ts"])
     for df in (process_history_samples(procs), vanished_counts(procs)):
         df.write.format("noop").mode("overwrite").save()
