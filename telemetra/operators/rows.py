@@ -33,21 +33,25 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def distinct_rows_clustered(df: DataFrame, keys: Sequence[str], spread: bool = False) -> DataFrame:
-    """:func:`distinct_rows`, with the rows hash-partitioned by ``keys`` first.
+    """:func:`distinct_rows`, then hash-partitioned by ``keys``.
 
-    The de-duplication is then satisfied by that partitioning, and so is any
-    later aggregate or window whose grouping includes ``keys`` (per reading,
-    per cycle): one shuffle of the readings serves them all. ``keys`` should be
-    fine-grained (instance and ts), never a single hot column.
+    The de-duplication runs first, so repeated deliveries collapse in its
+    map-side partial aggregate before any shuffle — a cycle delivered a
+    thousand times never reaches one task a thousand times. The one
+    repartition by ``keys`` that follows then serves every later aggregate,
+    window or join whose grouping includes ``keys`` (per reading, per cycle).
+    ``keys`` should be fine-grained (instance and ts), never a single hot
+    column.
 
     ``spread=True`` fixes the partition count to the session's shuffle
     partitions, which adaptive execution does not coalesce: for rows that are
     few but expensive downstream (whole scrape bodies split into lines and
     parsed), so the work is not packed into one or two tasks."""
+    unique = distinct_rows(df)
     if spread:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return distinct_rows(df.repartition(n, *keys))
-    return distinct_rows(df.repartition(*keys))
+        return unique.repartition(n, *keys)
+    return unique.repartition(*keys)
 
 
 def with_label_key(df: DataFrame, labels: str = "labels", key: str = "label_key") -> DataFrame:

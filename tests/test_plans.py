@@ -59,11 +59,13 @@ def test_tick_generation_is_spread_over_tasks(spark):
     assert len(sizes) > 1 and max(sizes) < 0.9 * sum(sizes)
 
 
-def test_process_ingest_shuffles_readings_once(spark):
+def test_process_ingest_shares_one_cycle_partitioning(spark):
     from telemetra.operators.rows import distinct_rows_clustered
     from telemetra.operators.snapshots import process_history_samples, vanished_counts
     spark.catalog.clearCache()  # earlier tests may have cached the same readings
     procs = distinct_rows_clustered(read_table(spark, data_dir("sf0.001"), "process_readings"), ["instance", "ts"])
     for df in (process_history_samples(procs), vanished_counts(procs)):
         df.write.format("noop").mode("overwrite").save()
-        assert plan(df).count("Exchange") == 1
+        # the de-duplication (partial aggregate first) and one repartition by
+        # (instance, ts); the per-cycle work adds no exchange of its own
+        assert plan(df).count("Exchange") == 2
