@@ -52,7 +52,7 @@ def process_label(name, pid, create_time, field: str) -> Column:
 # Parsed from the right: name (greedy, may hold underscores), pid, creation
 # time, then "_" or "_ " and one of the twelve field names.
 PROCESS_LABEL_PATTERN = (r"(?s)^(.*)_(\d+)_(\d+\.\d+)_ ?("
-                         + "|".join(PROCESS_FIELDS) + r")$")
+                         + "|".join(PROCESS_FIELDS) + r")\z")
 
 
 def parse_process_label(label) -> Column:

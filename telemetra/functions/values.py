@@ -10,10 +10,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A decimal number, NaN or an infinity; the JVM alone would also read "1d" and "0x1p3".
+NUMBER = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Inf)\z"
+
+
 def sample_value(text) -> Column:
     """Wire text -> double: ``NaN``, ``+Inf`` and ``-Inf`` become those values,
     other unparsable text becomes null."""
-    return _col(text).try_cast("double")
+    return F.when(_col(text).rlike(NUMBER), _col(text).try_cast("double"))
 
 
 def epoch_text_to_ts(text) -> Column:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetra.operators.rows import join_null_safe
+
 DAY_SECONDS = 86400
 
 
@@ -33,7 +35,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], cols: Sequence[str] = (),
     inner = b.withColumn("_prev", F.lag(payload).over(Window.partitionBy(*keys, "_bk").orderBy(ts)))
     last = b.groupBy(*keys, "_bk").agg(F.max(payload).alias("_last"))
     carry = last.select(*keys, "_bk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bk")).alias("_carry"))
-    out = inner.join(carry, [*keys, "_bk"], "left")
+    out = join_null_safe(inner, carry, [*keys, "_bk"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return out.select(*df.columns, *[prev[f].alias(prefix + f) for f in ["ts", *cols]])
 
@@ -49,7 +51,7 @@ def running_max(df: DataFrame, keys: Sequence[str], value: str, out: str, ts: st
     per_bucket = b.groupBy(*keys, "_bk").agg(F.max(value).alias("_bmax"))
     before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, "_bk", F.max("_bmax").over(before).alias("_carry"))
-    res = inner.join(carry, [*keys, "_bk"], "left")
+    res = join_null_safe(inner, carry, [*keys, "_bk"], "left")
     return res.select(*df.columns, F.greatest("_local", "_carry").alias(out))
 
 
@@ -72,7 +74,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], out: str = "ordinal", ts: st
     counts = b.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     carry = counts.select(*keys, "_bk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
-    res = inner.join(carry, [*keys, "_bk"], "left")
+    res = join_null_safe(inner, carry, [*keys, "_bk"], "left")
     return res.select(*df.columns, (F.col("_local") + F.col("_carry")).cast("long").alias(out))
 
 

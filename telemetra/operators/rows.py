@@ -85,6 +85,13 @@ def one_row_per(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return out.select(*df.columns)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null equals null; the keys appear once, from ``left``."""
+    other = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    same = [left[c].eqNullSafe(other[f"_r_{c}"]) for c in keys]
+    return left.join(other, same, how).drop(*[f"_r_{c}" for c in keys])
+
+
 def finite(c) -> Column:
     """True for a non-null value that is neither NaN nor infinite."""
     col = F.col(c) if isinstance(c, str) else c

@@ -54,7 +54,7 @@ def matcher(label: str, op: str, operand: str) -> Column:
         return v == F.lit(operand)
     if op == "!=":
         return v != F.lit(operand)
-    anchored = f"^(?:{operand})$"
+    anchored = rf"(?s)^(?:{operand})\z"
     if op == "=~":
         return v.rlike(anchored)
     if op == "!~":

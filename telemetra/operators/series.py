@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.labels import label_text
 from telemetra.functions.values import epoch_seconds
-from telemetra.operators.rows import distinct_rows, latest_by, with_label_key
+from telemetra.operators.rows import distinct_rows, join_null_safe, latest_by, with_label_key
 
 SERIES_COLS = ["metric", "resource_type", "job", "instance"]
 SERIES_KEY = [*SERIES_COLS, "label_key"]
@@ -70,7 +70,7 @@ def one_series_per_resource(samples: DataFrame, per: list[str] | None = None) ->
     chosen = keyed.groupBy(*per).agg(F.max(rank).alias("_c")).select(
         *per, F.col("_c.instance").alias("instance"), F.col("_c.job").alias("job"),
         F.col("_c.label_key").alias("label_key"))
-    return keyed.join(chosen, [*per, "instance", "job", "label_key"], "inner")
+    return join_null_safe(keyed, chosen, [*per, "instance", "job", "label_key"])
 
 
 def resource_frame(samples: DataFrame, per: list[str] | None = None) -> DataFrame:

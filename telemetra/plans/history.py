@@ -38,6 +38,8 @@ def newest_ts(df: DataFrame):
 
 def _range(df: DataFrame, at, span, closed="right") -> DataFrame:
     at = at if at is not None else newest_ts(df)
+    if at is None:  # nothing matches
+        return df.limit(0)
     return S.select_range(df, at, span, closed)
 
 
@@ -128,7 +130,7 @@ def series_listing(spark: SparkSession, tables_dir: str, metric: str = HOST_METR
 def stale_series(spark: SparkSession, tables_dir: str, at=None, max_age: dt.timedelta = LOOKBACK) -> DataFrame:
     """Series whose last sample at or before ``at`` is older than ``max_age``."""
     rows = samples_of(spark, tables_dir)
-    at = at if at is not None else newest_ts(rows)
+    at = at if at is not None else newest_ts(rows) or dt.datetime(1970, 1, 2)
     last = SR.latest_value(S.select_range(rows, at, None))
     age = seconds_between(F.lit(at), F.col("ts"))
     return last.where(F.col("ts") < F.lit(at - max_age)).select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.values import (counter_delta, epoch_seconds, memory_percent, seconds_between,
                                         utc_day, utc_hour, utc_minute)
 from telemetra.operators.ordered import label_runs, number_rows, running_max, trailing_blocks, with_previous
-from telemetra.operators.rows import distinct_rows, latest_by, one_row_per
+from telemetra.operators.rows import distinct_rows, finite, latest_by, one_row_per
 from telemetra.schemas import DISK_IO_FIELDS, HOST_COUNT_FIELDS, HOST_PERCENT_FIELDS, NETWORK_FIELDS
 from telemetra.session import job_folder
 from telemetra.sources.tables import read_table
@@ -249,49 +249,61 @@ def cpu_zscore_anomalies(spark: SparkSession, tables_dir: str, history: int = 40
     return w.select("instance", "ts", "cpu", "mean", "std", z.alias("z")).where(F.abs("z") > limit)
 
 
-EWMA_WINDOW = 256
+def _chain(steps: DataFrame, keys: list[str]) -> DataFrame:
+    """Compose linear steps ``s -> f * s + o`` in the order of ``at``.
+
+    Per ``keys``: the whole composition (``f``, ``o``) and ``items``, in which each
+    step has the composition of those up to and including it, and before it
+    (``f0``, ``o0``)."""
+    ordered = steps.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("at", "f", "o"))).alias("_steps"))
+    none = F.expr("cast(array() as array<struct<at:bigint,f:double,o:double,f0:double,o0:double>>)")
+
+    def step(done, x):
+        f, o = done["f"] * x["f"], done["o"] * x["f"] + x["o"]
+        item = F.struct(x["at"].alias("at"), f.alias("f"), o.alias("o"), done["f"].alias("f0"), done["o"].alias("o0"))
+        return F.struct(f.alias("f"), o.alias("o"), F.array_append(done["items"], item).alias("items"))
+
+    start = F.struct(F.lit(1.0).alias("f"), F.lit(0.0).alias("o"), none.alias("items"))
+    return ordered.select(*keys, F.aggregate("_steps", start, step).alias("_c")).select(*keys, "_c.*")
 
 
 def cpu_ewma(spark: SparkSession, tables_dir: str, alpha: float = 0.2) -> DataFrame:
     """Exponentially weighted moving average of CPU percent per host:
-    s_1 = x_1, s_k = alpha * x_k + (1 - alpha) * s_(k-1).
-
-    s_k is the weighted sum of the last ``EWMA_WINDOW`` readings (weights
-    alpha * (1 - alpha)^(k - j)); older readings weigh less than
-    (1 - alpha)^256 (about 1e-25 for alpha 0.2), below double precision. The
-    sum runs in bounded trailing blocks, so no host's history is one
-    partition. Non-finite readings propagate as in the recurrence: NaN for
-    ever after, an infinity until an opposite one makes NaN."""
-    r = 1.0 - alpha
-    size = EWMA_WINDOW
+    s_1 = x_1, s_k = alpha * x_k + (1 - alpha) * s_(k-1), over all readings.
+
+    Each reading maps the average before it linearly to the next. These maps are
+    composed within hours, hours within days and days within a host, so no task
+    holds a host's readings at once and none is left out. Non-finite readings
+    propagate as in the recurrence: NaN for ever after, an infinity until an
+    opposite one makes NaN."""
     rows = _readings(spark, tables_dir, "used_CPU_percent").select("instance", "ts", F.col("used_CPU_percent").alias("cpu"))
     flags = rows.withColumn("_nan", F.when(F.isnan("cpu"), F.col("ts"))) \
         .withColumn("_pinf", F.when(F.col("cpu") == float("inf"), F.col("ts"))) \
         .withColumn("_ninf", F.when(F.col("cpu") == float("-inf"), F.col("ts")))
     seen = running_max(running_max(running_max(flags, ["instance"], "_nan", "nan_seen"),
                                    ["instance"], "_pinf", "pinf_seen"), ["instance"], "_ninf", "ninf_seen")
-    numbered = number_rows(seen, ["instance"])
-    blocks = trailing_blocks(numbered, "ordinal", size)
-    base = (F.col("_blk") - 1) * size  # ordinals in a partition lie in (base, base + 2 * size]
-    rel = (F.col("ordinal") - base).cast("double")
-    finite_cpu = F.when(F.col("_nan").isNull() & F.col("_pinf").isNull() & F.col("_ninf").isNull(), F.col("cpu")) \
-        .otherwise(F.lit(0.0))
-    frame = Window.partitionBy("instance", "_blk").orderBy("ordinal").rowsBetween(-(size - 1), 0)
-    whole = Window.partitionBy("instance", "_blk")
-    wsum = F.sum(finite_cpu * F.pow(F.lit(r), -rel)).over(frame)
-    first_x = F.max(F.when(F.col("ordinal") == 1, finite_cpu)).over(whole)
-    k = F.col("ordinal").cast("double")
-    finite_s = F.lit(alpha) * wsum * F.pow(F.lit(r), rel) + F.when(
-        F.col("ordinal") <= size, F.coalesce(first_x, F.lit(0.0)) * F.pow(F.lit(r), k)).otherwise(F.lit(0.0))
-    out = blocks.select("instance", "ts", "cpu", "_halo", "nan_seen", "pinf_seen", "ninf_seen",
-                        finite_s.alias("_s")).where(~F.col("_halo"))
+    value = F.when(finite("cpu"), F.col("cpu")).otherwise(F.lit(0.0))
+    at = F.unix_micros("ts")
+    steps = seen.select("instance", at.alias("at"), F.floor(at / F.lit(3_600_000_000)).alias("hour"),
+                        F.lit(1.0 - alpha).alias("f"), (F.lit(alpha) * value).alias("o"))
+    hours = _chain(steps, ["instance", "hour"])
+    days = _chain(hours.select("instance", F.col("hour").alias("at"), F.floor(F.col("hour") / 24).alias("day"), "f", "o"), ["instance", "day"])
+    hosts = _chain(days.select("instance", F.col("day").alias("at"), "f", "o"), ["instance"])
+    # the average before the first reading may be taken as that reading
+    first = seen.groupBy("instance").agg(F.min(F.struct("ts", value.alias("x")))["x"].alias("s"))
+    by_day = hosts.join(first, "instance").select("instance", "s", F.explode("items").alias("i")).select(
+        "instance", F.col("i.at").alias("day"), (F.col("i.f0") * F.col("s") + F.col("i.o0")).alias("s"))
+    by_hour = days.select("instance", "day", F.explode("items").alias("i")).join(by_day, ["instance", "day"]).select(
+        "instance", F.col("i.at").alias("hour"), (F.col("i.f0") * F.col("s") + F.col("i.o0")).alias("s"))
+    smooth = hours.select("instance", "hour", F.explode("items").alias("i")).join(by_hour, ["instance", "hour"]).select(
+        "instance", F.timestamp_micros("i.at").alias("ts"), (F.col("i.f") * F.col("s") + F.col("i.o")).alias("_s"))
     nan = F.lit(float("nan"))
     ewma = (F.when(F.col("nan_seen").isNotNull() | (F.col("pinf_seen").isNotNull() & F.col("ninf_seen").isNotNull()),
                    nan)
             .when(F.col("pinf_seen").isNotNull(), F.lit(float("inf")))
             .when(F.col("ninf_seen").isNotNull(), F.lit(float("-inf")))
             .otherwise(F.col("_s")))
-    return out.select("instance", "ts", "cpu", ewma.alias("ewma"))
+    return seen.join(smooth, ["instance", "ts"]).select("instance", "ts", "cpu", ewma.alias("ewma"))
 
 
 # ---------------------------------------------------------------- forecasts

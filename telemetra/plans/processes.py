@@ -253,15 +253,17 @@ def process_memory_outliers(spark: SparkSession, tables_dir: str, min_processes:
 
     Per name, the quartiles of the peak private memory of its processes are
     estimated with mergeable quantile sketches; a process outside
-    ``[q1 - fence * IQR, q3 + fence * IQR]`` is flagged, for names with at
-    least ``min_processes`` processes. ``score`` is the distance from the
-    median in IQRs."""
+    ``[q1 - fence * IQR, q3 + fence * IQR]`` is flagged. Names with fewer than
+    ``min_processes`` processes tell too little about themselves and are judged
+    by the quartiles of all processes. ``score`` is the distance from the median
+    in IQRs."""
     rows = procs_of(spark, tables_dir).where(F.col("create_time").isNotNull() & F.col("name").isNotNull())
     peaks = rows.groupBy(*PROCESS, "name").agg(F.max("private").alias("peak_private")) \
         .where(F.col("peak_private").isNotNull())
-    q = peaks.groupBy("name").agg(F.count(F.lit(1)).alias("processes"),
-                                  F.percentile_approx("peak_private", [0.25, 0.5, 0.75], 10000).alias("_q"))
-    q = q.where(F.col("processes") >= min_processes).select(
+    quartiles = F.percentile_approx("peak_private", [0.25, 0.5, 0.75], 10000)
+    fleet = peaks.agg(quartiles.alias("_all"))
+    q = peaks.groupBy("name").agg(F.count(F.lit(1)).alias("processes"), quartiles.alias("_own")).crossJoin(F.broadcast(fleet))
+    q = q.withColumn("_q", F.when(F.col("processes") >= min_processes, F.col("_own")).otherwise(F.col("_all"))).select(
         "name", "processes", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     j = peaks.join(broadcast_if_small(q), "name")
     iqr = (F.col("q3") - F.col("q1")).cast("double")

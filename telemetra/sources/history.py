@@ -91,6 +91,8 @@ def merge_into_history(spark: SparkSession, samples: DataFrame, path: str,
     if _exists(spark, path):
         days = [r[0] for r in new.select("day").distinct().collect()]
         old = read_history(spark, path).where(F.col("day").isin(days))
+        if "metric" in partition_by:  # other families' partitions stay untouched
+            old = old.where(F.col("metric").isin([r[0] for r in new.select("metric").distinct().collect()]))
         merged = reduce_history(old.unionByName(new).drop("day")).withColumn("day", utc_day("ts"))
         # the result replaces partitions it was read from: materialise it first
         checkpoint_root(spark)

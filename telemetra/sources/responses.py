@@ -27,16 +27,16 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
     value), ``status_error`` (status other than success), ``missing_data`` (no
     ``data.result`` array), ``empty_result``.
     """
-    v = F.expr("try_parse_json(body)")
-    whole = F.col("body").rlike(r"^\s*[\{\[][\s\S]*[\}\]]\s*$")
-    parsed = bodies.select(
-        "response_id",
-        F.when(whole, v).alias("_v"),
-    )
-    status = F.expr("try_variant_get(_v, '$.status', 'string')")
-    error = F.expr("try_variant_get(_v, '$.error', 'string')")
-    result = F.expr(f"try_variant_get(_v, '$.data.result', '{RESULT_TYPE}')")
-    reason = (F.when(F.col("_v").isNull(), "invalid_json")
+    # In brackets, a body that isn't one complete JSON value gives no array of one element.
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    objects = F.from_json(wrapped, f"array<struct<status:string,error:string,data:struct<result:{RESULT_TYPE}>>>")
+    parsed = bodies.select("response_id", objects.alias("_v"), wrapped.alias("_w"))
+    # texts, numbers and null are JSON too, but no answer
+    other = F.size(F.from_json("_w", "array<string>")) == 1
+    valid = F.coalesce(F.size("_v") == 1, F.lit(False)) | F.coalesce(other, F.lit(False))
+    value = F.get("_v", 0)
+    status, error, result = value["status"], value["error"], value["data"]["result"]
+    reason = (F.when(~valid, "invalid_json")
               .when(F.coalesce(status, F.lit("")) != "success", "status_error")
               .when(result.isNull(), "missing_data")
               .when(F.size(result) == 0, "empty_result"))
