@@ -22,8 +22,10 @@ from telemetra.llm.words import text_slices
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Documents in a group: enough for close fits, few enough for one task's memory.
+# Documents and characters of text in a group, at most about: enough for close
+# fits, few enough for one task's memory.
 GROUP_DOCUMENTS = 8192
+GROUP_CHARS = 64_000_000
 
 
 def token_pieces(docs: DataFrame, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, vocabulary: str | None = None) -> DataFrame:
@@ -89,12 +91,14 @@ def pack_lengths(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
                 item, room = take(n), size - n
                 fits = present & ((1 << (room + 1)) - 1)
                 partner = fits.bit_length() - 1
-                least = (present & -present).bit_length() - 1
-                rest = present & ~(1 << least)
-                second = least if len(by_length.get(least, ())) > 1 else (rest & -rest).bit_length() - 1
                 if not fits:
                     sequences.append([item])
-                elif partner == room or second < 0 or least + second > room:
+                    changed = True
+                    continue
+                least = (present & -present).bit_length() - 1
+                rest = present & ~(1 << least)
+                second = least if len(by_length[least]) > 1 else (rest & -rest).bit_length() - 1
+                if partner == room or second < 0 or least + second > room:
                     sequences.append([item, take(partner)])
                 else:
                     by_length[n].append(item)
@@ -126,13 +130,18 @@ def pack_lengths(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
     return number, offset
 
 
-def pack_pieces(pieces: DataFrame, n_documents: int, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def count_groups(docs: DataFrame) -> int:
+    """Into how many groups the documents' pieces are dealt."""
+    documents, chars = docs.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    return max(1, -(-documents // GROUP_DOCUMENTS), -(-chars // GROUP_CHARS))
+
+
+def pack_pieces(pieces: DataFrame, groups: int, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of each.
 
-    Columns besides doc_id, piece and length travel along. Pieces of equal
-    doc_id and number, as repeated rows have, are packed each for itself.
+    Columns besides length travel along. Pieces of equal doc_id and number, as
+    repeated rows have, are packed each for itself.
     """
-    groups = max(1, -(-n_documents // GROUP_DOCUMENTS))
 
     def pack(group: pa.Table) -> pa.Table:
         number, offset = pack_lengths(group.column("length").to_numpy(), size)
@@ -140,7 +149,7 @@ def pack_pieces(pieces: DataFrame, n_documents: int, size: int = SEQUENCE_TOKENS
         return group.drop_columns(["_group"]).append_column("sequence_id", pa.array(number + first)).append_column("offset", pa.array(offset))
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
     return dealt.groupBy("_group").applyInArrow(pack, schema)
 
 
@@ -148,9 +157,9 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces and their places, with a checksum of their ids."""
     docs = read_documents(spark, tables_dir)
     pieces = token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(pieces, docs.count())
+    return pack_pieces(pieces, count_groups(docs))
 
 
 def training_sequences(docs: DataFrame) -> DataFrame:
     """The packed pieces with their ids; ordered by offset, they make up the sequences."""
-    return pack_pieces(token_pieces(docs), docs.count())
+    return pack_pieces(token_pieces(docs), count_groups(docs))
