@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm.tables import read_documents
-from telemetra.llm.words import split_words, text_slices
+from telemetra.llm.words import drop_empty, split_words, text_slices
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -48,11 +48,13 @@ NOTICES = {
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of five words, and where each text's begin (one entry more).
 
-    Case and punctuation around words don't count. A text's last four runs reach
+    Case and punctuation around words don't count, nor do words of punctuation
+    only, such as the marks that begin a comment's lines. A text's last four runs reach
     into nothing: their missing words count as a word of their own.
     """
     words, starts = split_words(texts)
-    coded = pc.ascii_trim(words, PUNCTUATION).dictionary_encode()
+    words, starts = drop_empty(pc.ascii_trim(words, PUNCTUATION), starts)
+    coded = words.dictionary_encode()
     table = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()] or [0], np.uint64)
     own = table[coded.indices.to_numpy()] if len(words) else np.empty(0, np.uint64)
     own = np.concatenate([own, np.zeros(SHINGLE_WORDS, np.uint64)])

@@ -24,6 +24,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             start = end
 
 
+def drop_empty(words: pa.Array, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """``words`` without empty ones, and where each text's words then start."""
+    real = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
+    if real.all():
+        return words, starts
+    return words.filter(pa.array(real)), np.concatenate([[0], np.cumsum(real)])[starts]
+
+
 def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts in order, and where each text's words start.
 
@@ -34,9 +42,4 @@ def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarr
     texts = pc.fill_null(texts, "")
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words, starts = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
-    starts = starts - starts[0]
-    real = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
-    if not real.all():
-        before = np.concatenate([[0], np.cumsum(real)])
-        words, starts = words.filter(pa.array(real)), before[starts]
-    return words, starts
+    return drop_empty(words, starts - starts[0])
