@@ -167,6 +167,14 @@ def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of every near-duplicate group: the one with the least doc_id."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of every near-duplicate group: the one with the least doc_id.
+
+    Rows that share their doc_id and text count as one document. Rows without a
+    doc_id can't be told apart, so all of them stay.
+    """
+    ids = near_duplicate_groups(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n_rows")).checkpoint()
+    single = docs.join(ids.where("n_rows = 1"), "doc_id", "left_semi").union(docs.where("doc_id is null"))
+    repeated = ids.where("n_rows > 1")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
