@@ -63,7 +63,7 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_lines", _line_key(line)), F.lit(False)))
     clean = joined.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
-    return (clean.withColumn("n_dropped", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("long"))
+    return (clean.withColumn("n_dropped", F.coalesce(F.array_size(lines) - F.array_size("_kept"), F.lit(0)).cast("long"))
             .withColumn(text, F.when(F.col("n_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text)))
             .drop("_site", "_lines", "_kept"))
 

@@ -22,6 +22,7 @@ WHITE_SPACE = r"[ \t-\r]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 RULES = ("symbols", "capitals", "repeated_lines", "repeated_phrases")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
 def measure_texts(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -31,9 +32,9 @@ def measure_texts(docs: DataFrame, text: str = "text", keep: list[str] | None =
     ``n_capitals``, ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal
     to an earlier line) and ``n_repeat_words`` (words inside three-word phrases
     that the text holds at least twice). A null text counts as empty. Phrases are
-    compared by a 64-bit hash.
+    compared by a 64-bit hash. Columns that have a count's name are replaced.
     """
-    kept = [F.col(f"`{c}`") for c in (keep if keep is not None else [c for c in docs.columns if c != text])]
+    kept = [F.col(f"`{c}`") for c in (keep if keep is not None else docs.columns) if c != text and c not in COUNTS]
     body = F.coalesce(F.col(text), F.lit(""))
     split = docs.select(
         F.struct(*kept).alias("kept"),
