@@ -12,14 +12,14 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches' rows in slices of about ``SLICE_BYTES`` of text, one row at least."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in slices of about ``size`` bytes of text, one row at least."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+            end = max(start + 1, int(np.searchsorted(sizes, before + size, "right")))
             yield batch.slice(start, end - start)
             start = end
 
