@@ -77,8 +77,9 @@ def resource_frame(samples: DataFrame, per: list[str] | None = None) -> DataFram
     """``(time, values)`` history: one series per resource, exact repeats once,
     per ts the highest seq (then greatest value) wins; time in epoch seconds."""
     per = per if per is not None else []
-    chosen = one_series_per_resource(samples, per=[*per, "metric", "resource_type"])
-    per_ts = latest_by(chosen, [*per, "metric", "resource_type", "ts"], ["seq", "value"], payload=["seq", "value"])
+    keys = list(dict.fromkeys([*per, "metric", "resource_type"]))
+    chosen = one_series_per_resource(samples, per=keys)
+    per_ts = latest_by(chosen, [*keys, "ts"], ["seq", "value"], payload=["seq", "value"])
     return per_ts.select(*per, epoch_seconds("ts").alias("time"), F.col("value").alias("values"))
 
 

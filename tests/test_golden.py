@@ -76,8 +76,8 @@ def test_matchers_on_decoded_series(spark):
 
 
 def test_process_labels_round_trip(spark):
-    rows = [("NVDisplay.Container.exe", 2336, 1603520705.0, "private",
-             "NVDisplay.Container.exe_2336_1603520705.0_ private"),
+    rows = [("tile_renderer.exe", 4120, 1770000000.0, "private",
+             "tile_renderer.exe_4120_1770000000.0_ private"),
             ("my_app_7", 42, 1700000000.25, "peak_paged_pool", "my_app_7_42_1700000000.25_peak_paged_pool"),
             ("my_app_7", 42, 1700000900.0, "peak_paged_pool", "my_app_7_42_1700000900.0_peak_paged_pool"),
             ("Idle Process", 0, 0.0, "rss", "Idle Process_0_0.0_rss"),

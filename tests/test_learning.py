@@ -39,11 +39,14 @@ def test_forecast_next_day_and_held_out_error(spark):
     err = learning.forecast_error(hourly, dt.datetime(2026, 2, 12)).collect()
     for r in err:
         assert 0 <= r.mae <= 100 and 0 <= r.naive_mae <= 100
+    assert err and sum(r.mae for r in err) < sum(r.naive_mae for r in err)
 
 
 def test_outliers_lie_outside_fences(spark):
     out = processes.process_memory_outliers(spark, data_dir("sf0.01")).collect()
+    assert out
     for r in out:
         iqr = r.name_q3 - r.name_q1
         assert r.peak_private > r.name_q3 + 3 * iqr or r.peak_private < r.name_q1 - 3 * iqr
-        assert r.name_processes >= 10
+    # names with few processes are all judged by the quartiles of the whole fleet
+    assert len({(r.name_q1, r.name_q3) for r in out if r.name_processes < 10}) == 1
