@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,11 @@ def seconds_between(later, earlier) -> Column:
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)
 
 
+def utc_instant(micros: int | None) -> dt.datetime | None:
+    """Epoch microseconds as an aware time, whatever the machine's own time zone."""
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def utc_day(ts) -> Column:
     return F.to_date(_col(ts))
 

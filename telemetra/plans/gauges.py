@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.functions.values import utc_instant
 from telemetra.operators.joins import broadcast_if_small, scrape_asof
 from telemetra.operators.rows import distinct_rows
 from telemetra.schemas import GAUGE_KEY
@@ -62,7 +63,7 @@ def scrape_ticks_asof(spark: SparkSession, tables_dir: str, start=None, end=None
     defaults to the newest write."""
     writes = writes_of(spark, tables_dir)
     if end is None:
-        end = writes.agg(F.max("ts")).first()[0]
+        end = utc_instant(writes.agg(F.max(F.unix_micros("ts"))).first()[0])
     return scrape_asof(writes, start, end, step, max_age)
 
 

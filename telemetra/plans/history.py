@@ -1,8 +1,8 @@
 """Questions over stored sample history (``metric_samples``).
 
-Registered runs evaluate at the newest stored sample (``at=None``) and look
-back over all history (``span=None``) unless told otherwise, so they cover the
-whole table; a caller narrows them with explicit ``at`` and ``span``.
+They are evaluated at the newest stored sample unless given ``at``. One
+resource's history and the raw samples of a family look back three minutes by
+default, other reports over all history (``span=None``).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.labels import label_entries
-from telemetra.functions.values import counter_delta, epoch_seconds, seconds_between, utc_day
+from telemetra.functions.values import counter_delta, epoch_seconds, seconds_between, utc_day, utc_instant
 from telemetra.operators import selection as S
 from telemetra.operators import series as SR
 from telemetra.operators.ordered import with_previous
@@ -31,9 +31,9 @@ def samples_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "metric_samples")
 
 
-def newest_ts(df: DataFrame):
+def newest_ts(df: DataFrame) -> dt.datetime | None:
     """Time of the newest row; the default evaluation time of a report."""
-    return df.agg(F.max("ts")).first()[0]
+    return utc_instant(df.agg(F.max(F.unix_micros("ts"))).first()[0])
 
 
 def _range(df: DataFrame, at, span, closed="right") -> DataFrame:
@@ -44,7 +44,8 @@ def _range(df: DataFrame, at, span, closed="right") -> DataFrame:
 
 
 def resource_history_from_store(spark: SparkSession, tables_dir: str, metric: str = HOST_METRIC,
-                                resource: str = HOST_RESOURCE, at=None, span=None) -> DataFrame:
+                                resource: str = HOST_RESOURCE, at=None,
+                                span: dt.timedelta | None = S.DEFAULT_SPAN) -> DataFrame:
     """History of one resource of one metric as ``(time, values)``; when the
     resource occurs on several series, the exporter keeps a single one."""
     rows = S.select_resource(S.select_metric(samples_of(spark, tables_dir), metric), resource)
@@ -65,7 +66,7 @@ def resource_history_preview(spark: SparkSession, tables_dir: str, metric: str =
 
 
 def select_metric_range(spark: SparkSession, tables_dir: str, metric: str = HOST_METRIC, at=None,
-                        span=None, closed: str = "right") -> DataFrame:
+                        span: dt.timedelta | None = S.DEFAULT_SPAN, closed: str = "right") -> DataFrame:
     """Raw samples of one family within ``(at - span, at]``, repeats included."""
     return _range(S.select_metric(samples_of(spark, tables_dir), metric), at, span, closed)
 
@@ -130,7 +131,7 @@ def series_listing(spark: SparkSession, tables_dir: str, metric: str = HOST_METR
 def stale_series(spark: SparkSession, tables_dir: str, at=None, max_age: dt.timedelta = LOOKBACK) -> DataFrame:
     """Series whose last sample at or before ``at`` is older than ``max_age``."""
     rows = samples_of(spark, tables_dir)
-    at = at if at is not None else newest_ts(rows) or dt.datetime(1970, 1, 2)
+    at = at if at is not None else newest_ts(rows) or dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
     last = SR.latest_value(S.select_range(rows, at, None))
     age = seconds_between(F.lit(at), F.col("ts"))
     return last.where(F.col("ts") < F.lit(at - max_age)).select(
@@ -283,13 +284,19 @@ FROM picked GROUP BY {extra}ts
 """
 
 
-RESOURCE_HISTORY_FROM_STORE_SQL = _resource_frame_sql(
-    f"metric = 'MEMORY' AND resource_type = 'used_memory' AND ts <= {_AT}", "")
+_USED_MEMORY = "metric = 'MEMORY' AND resource_type = 'used_memory'"
+
+
+def _last_minutes_sql(where: str) -> str:
+    return f"{where} AND ts > (SELECT max(ts) FROM metric_samples WHERE {where}) - INTERVAL 3 MINUTE"
+
+
+RESOURCE_HISTORY_FROM_STORE_SQL = _resource_frame_sql(_last_minutes_sql(_USED_MEMORY), "")
 ALL_RESOURCE_HISTORIES_SQL = _resource_frame_sql(
     f"metric = 'ProcessesMemory_private' AND resource_type IS NOT NULL AND ts <= {_AT}", "resource_type")
 RESOURCE_HISTORY_PREVIEW_SQL = (
-    "SELECT * FROM (" + RESOURCE_HISTORY_FROM_STORE_SQL + ") ORDER BY time, \"values\" LIMIT 20")
-SELECT_METRIC_RANGE_SQL = f"SELECT * FROM metric_samples WHERE metric = 'MEMORY' AND ts <= {_AT}"
+    "SELECT * FROM (" + _resource_frame_sql(_USED_MEMORY, "") + ") ORDER BY time, \"values\" LIMIT 20")
+SELECT_METRIC_RANGE_SQL = "SELECT * FROM metric_samples WHERE " + _last_minutes_sql("metric = 'MEMORY'")
 MATCH_LABELS_SQL = """
 SELECT * FROM metric_samples
 WHERE metric = 'MEMORY' AND coalesce(labels['zone'], '') <> 'z-a'

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.labels import label_entries
 from telemetra.operators.joins import attach_target_labels, keep_declared
-from telemetra.operators.rows import distinct_rows, distinct_rows_clustered, latest_by
+from telemetra.operators.rows import distinct_rows_clustered, latest_by
 from telemetra.operators.snapshots import (host_history_samples, host_samples, process_history_samples,
                                           process_memory_samples, vanished_counts)
 from telemetra.session import job_folder
@@ -20,13 +20,6 @@ from telemetra.sources.history import merge_into_history, read_history
 from telemetra.sources.tables import read_table
 
 
-def host_reading_samples(hosts: DataFrame, targets: DataFrame) -> DataFrame:
-    """Host readings -> samples of the ten host families, once per job listing
-    the instance."""
-    s = host_samples(distinct_rows(hosts))
-    return attach_target_labels(s, targets).select("metric", "resource_type", "job", "instance", "ts", "value", "seq")
-
-
 def ingest_host_readings(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
     """Turn host readings into samples scoped to listed targets and merge them
     into the sample history (partitioned by UTC day and metric)."""
@@ -96,7 +89,7 @@ def ingest_query_responses(spark: SparkSession, tables_dir: str, history_path: s
     R.unusable_bodies(bodies).write.mode("errorifexists").parquet(
         quarantine_path or job_folder(spark, "response_quarantine"))
     samples = response_history_samples(bodies).persist(StorageLevel.MEMORY_AND_DISK)
-    merge_into_history(spark, samples.drop("value_text", "response_id"),
+    merge_into_history(spark, samples.drop("value_text"),
                        history_path or job_folder(spark, "history"), ("day", "metric"))
     return samples
 

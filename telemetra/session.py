@@ -72,8 +72,13 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/telemetra/{job}/{uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The (possibly distributed) file system of ``path``, and the path in its terms."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the (possibly distributed) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """Whether ``path`` exists on its file system."""
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
