@@ -84,7 +84,7 @@ def decode_query_response(bodies: DataFrame, parsed: DataFrame | None = None, on
         # filter below has to evaluate it for every unusable body.
         bad = F.col("reason").isin("invalid_json", "status_error")
         parsed = parsed.withColumn("reason", F.when(bad, F.raise_error(
-            F.concat(F.lit("unusable response "), F.col("response_id"), F.lit(": "), F.col("reason"))))
+            F.concat(F.lit("unusable response "), F.col("response_id").cast("string"), F.lit(": "), F.col("reason"))))
             .otherwise(F.col("reason")))
     elif on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'fail'")
@@ -137,10 +137,10 @@ def index_by_resource(bodies: DataFrame) -> DataFrame:
     return latest.select("response_id", "metric", "resource_type", "instance", "job", "series_pos", "n_points")
 
 
-def response_samples(bodies: DataFrame) -> DataFrame:
+def response_samples(bodies: DataFrame, on_error: str = "drop") -> DataFrame:
     """Every point of every usable body as a sample candidate, with its
     response_id and its position in the body (series_pos, point_pos)."""
-    series = decode_query_response(bodies)
+    series = decode_query_response(bodies, on_error=on_error)
     pts = series.select("response_id", "series_pos", "metric", "resource_type", "job", "instance", "labels",
                         F.posexplode("points").alias("point_pos", "p"))
     return pts.select("metric", "resource_type", "job", "instance", "labels",
