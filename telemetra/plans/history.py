@@ -210,7 +210,7 @@ def downsample(samples: DataFrame, minutes: int = 5) -> DataFrame:
 
 def write_downsampled(df: DataFrame, path: str) -> None:
     """Store a downsampled table partitioned by UTC day of its bucket."""
-    df.withColumn("day", utc_day("bucket")).write.mode("errorifexists").partitionBy("day").parquet(path)
+    df.withColumn("day", utc_day("bucket")).hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
 
 
 def downsample_5m(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
