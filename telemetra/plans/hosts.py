@@ -18,7 +18,7 @@ from telemetra.functions.values import (counter_delta, epoch_seconds, memory_per
 from telemetra.operators.ordered import label_runs, number_rows, running_max, trailing_blocks, with_previous
 from telemetra.operators.rows import distinct_rows, finite, latest_by, one_row_per
 from telemetra.schemas import DISK_IO_FIELDS, HOST_COUNT_FIELDS, HOST_PERCENT_FIELDS, NETWORK_FIELDS
-from telemetra.session import job_folder
+from telemetra.session import job_folder, written_once
 from telemetra.sources.tables import read_table
 
 RUN_GAP_SECONDS = 60
@@ -362,7 +362,7 @@ def host_rule_checks(rows: DataFrame) -> DataFrame:
 def validate_readings(host: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantine, clean): distinct readings that break a rule, with their
     rules, and the other readings unchanged."""
-    checked = host_rule_checks(distinct_rows(host))
+    checked = written_once(host_rule_checks(distinct_rows(host)), "checked_host_readings")
     bad = checked.where(F.size("rules") > 0)
     clean = checked.where(F.size("rules") == 0).drop("rules")
     return bad, clean

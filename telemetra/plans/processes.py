@@ -19,7 +19,7 @@ from telemetra.operators.rows import distinct_rows, distinct_rows_clustered
 from telemetra.operators.snapshots import keep_partial_reads, vanished_counts
 from telemetra.plans.hosts import one_reading_per_instant
 from telemetra.schemas import PROCESS_FAMILY_PREFIX, PROCESS_FIELDS
-from telemetra.session import job_folder
+from telemetra.session import job_folder, written_once
 from telemetra.sources.tables import read_table
 
 PROCESS = ["instance", "pid", "create_time"]
@@ -241,7 +241,7 @@ def process_issue_checks(rows: DataFrame) -> DataFrame:
 def validate_process_readings(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """One row per distinct reading and issue; readings with an issue other
     than a plain partial read are quarantined."""
-    checked = process_issue_checks(distinct_rows(procs_of(spark, tables_dir)))
+    checked = written_once(process_issue_checks(distinct_rows(procs_of(spark, tables_dir))), "checked_process_readings")
     bad = checked.where(F.exists("issues", lambda x: x != F.lit("partial")))
     bad.write.mode("errorifexists").parquet(quarantine_path or job_folder(spark, "process_quarantine"))
     return checked.select("instance", "ts", "pid", "create_time", F.explode("issues").alias("issue"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library assumes: UTC wall clock for day and hour
 # buckets, adaptive execution for skew and partition coalescing.
@@ -72,6 +72,14 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/telemetra/{job}/{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """The same rows from a fresh folder of the job, so that its outputs share one computation."""
+    spark = df.sparkSession
+    folder = job_folder(spark, job)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def file_system(spark: SparkSession, path: str):
     """The (possibly distributed) file system of ``path``, and the path in its terms."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
