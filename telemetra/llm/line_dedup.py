@@ -1,7 +1,9 @@
 """Removing the boilerplate lines of a site.
 
 A line is boilerplate for a site when it stands on more than a given share of
-that site's pages: menus, notices, footers. Other sites may keep the same line.
+that site's distinct pages: menus, notices, footers. Other sites may keep the same
+line. A page counts once however many copies it has, so that a document copied
+often keeps its text.
 Everything runs as DataFrame expressions.
 """
 
@@ -31,16 +33,19 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
                       max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Lines on over ``max_share`` of a site's pages: (site, line, n_pages, site_pages).
 
-    A line counts once a page. Pages without text count as pages. Pages without
-    a site form one site. ``line`` is a 128-bit hash. A site has at most
-    (mean lines on a page) / ``max_share`` such lines.
+    Pages with the same lines count as one page, so that a document with many
+    copies isn't taken for boilerplate. A line counts once a page. All pages
+    without text count as one. Pages without a site form one site. ``line`` is a
+    128-bit hash. A site has at most (mean lines on a page) / ``max_share`` such lines.
     """
-    pages = docs.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("site_pages"))
-    lines = docs.select(F.col(site).alias("site"), F.explode(F.array_distinct(
-        F.transform(F.split(text, "\n"), _line_key))).alias("line")).where("line is not null")
-    counted = lines.groupBy("site", "line").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= min_pages)
-    totals = pages.withColumnRenamed("site", "_site")
-    return counted.join(totals, F.col("site").eqNullSafe(F.col("_site"))).where(
+    keys = F.array_compact(F.array_distinct(F.transform(F.split(text, "\n"), _line_key)))
+    pages = docs.select(F.col(site).alias("site"), F.coalesce(keys, F.array().cast("array<struct<a:bigint,b:bigint>>")).alias("lines"))
+    pages = pages.groupBy("site", F.xxhash64("lines").alias("a"), F.xxhash64(F.lit("page"), "lines").alias("b")).agg(F.first("lines").alias("lines"))
+    # one row more for each page, without a line, counts the pages
+    counted = pages.select("site", F.explode(F.concat(F.array(F.lit(None)), "lines")).alias("line")).groupBy("site", "line").agg(
+        F.count("*").alias("n_pages")).where((F.col("n_pages") >= min_pages) | F.col("line").isNull()).checkpoint()
+    totals = counted.where("line is null").select(F.col("site").alias("_site"), F.col("n_pages").alias("site_pages"))
+    return counted.where("line is not null").join(totals, F.col("site").eqNullSafe(F.col("_site"))).where(
         F.col("n_pages") > max_share * F.col("site_pages")).drop("_site")
 
 

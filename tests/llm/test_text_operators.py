@@ -117,6 +117,14 @@ def test_boilerplate_lines(spark, odd, empty):
     assert line_dedup.drop_boilerplate(empty).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    copied = f"{prose(1, 30)}\n{prose(2, 30)}"
+    rows = [(i, f"menu\n{copied}" if i < 20 else f"menu\n{prose(i, 9)}", "en", "a") for i in range(60)]
+    rows += [(i, copied + "\n" * (i % 3), "en", "b") for i in range(60, 80)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(table(spark, rows)).collect()}
+    assert found == {i: t.removeprefix("menu\n") for i, t, *_ in rows}
+
+
 def test_boilerplate_of_many_lines_is_joined(spark, monkeypatch):
     docs = table(spark, [(i, f"top\n{i}", "en", "a") for i in range(40)])
     monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 0)
