@@ -205,6 +205,21 @@ def test_benchmark_questions_with_other_values(spark, odd, empty):
     assert benchmark_decontamination.drop_leaks(empty, benchmark).count() == 0
 
 
+def test_edited_and_short_benchmark_questions(spark):
+    question = "On Monday the trader Marco sold 12 boxes of apples for 7 dollars and then he bought some more boxes. How much did each box cost?"
+    short, sparse = "What is 12 plus 7?", "Add 12 and 7 and 3 and 9 and 15 and 4 and 8"
+    benchmark = spark.createDataFrame([(1, question), (2, short), (3, sparse), (4, "12 of 7")], "item_id long, text string")
+    found = {
+        1: question.replace("dollars and", "dollars and only"), 2: question.replace(" 7 ", " 7.5 "), 3: question.replace(" 7 ", " 1,700 "),
+        4: question.replace("12", "9").replace(" 7 ", " 9 "), 5: question.replace("Marco", "Elena Maria Bianchi"), 6: question.replace("dollars and then", "dollars then"),
+    }
+    others = {11: (short.replace("12", "40"), 2), 12: (sparse.replace("15", "2,5"), 3), 13: ("12 of 7", 4)}
+    clean = {20: "3 of 5", 21: "What is 12 minus 7?", 22: sparse[:20], 23: "On Monday the trader Marco sold 12 boxes of pears"}
+    rows = {**found, **{i: t for i, (t, _) in others.items()}, **clean}
+    docs = table(spark, [(i, f"{prose(i, 60)}. {t} {prose(i + 50, 60)}", "en", "a") for i, t in rows.items()])
+    assert {(r.doc_id, r.item_id) for r in benchmark_decontamination.find_leaks(docs, benchmark).collect()} == {(i, 1) for i in found} | {(i, q) for i, (_, q) in others.items()}
+
+
 def test_packed_pieces_hold_every_token_once(odd, empty):
     plain = Tokenizer.from_file(vocabulary_path())
     want = Counter((i, *plain.encode(t or "", add_special_tokens=False).ids, 0) for i, t, *_ in ODD)
