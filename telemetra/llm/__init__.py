@@ -2,5 +2,6 @@
 
 Each module holds one operator: quality rules, benchmark decontamination, line
 de-duplication, sharding, licence scans, sequence packing, language-model
-scoring, secret scans, token counts and near-duplicate removal.
+scoring, secret scans, token counts, near-duplicate removal, vector search, repeated
+passages and conversation repair.
 """
