@@ -40,6 +40,21 @@ def with_previous(df: DataFrame, keys: Sequence[str], cols: Sequence[str] = (),
     return out.select(*df.columns, *[prev[f].alias(prefix + f) for f in ["ts", *cols]])
 
 
+def with_next(df: DataFrame, keys: Sequence[str], cols: Sequence[str] = (), ts: str = "ts",
+              prefix: str = "next_", bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Attach the next row of the same ``keys`` (by ``ts``) as ``next_ts`` and
+    ``next_<col>``; null for the last row. ``ts`` must be unique per key."""
+    keys = list(keys)
+    payload = F.struct(F.col(ts).alias("ts"), *[F.col(c) for c in cols])
+    b = df.withColumn("_bk", _bucket(ts, bucket_seconds))
+    inner = b.withColumn("_next", F.lead(payload).over(Window.partitionBy(*keys, "_bk").orderBy(ts)))
+    first = b.groupBy(*keys, "_bk").agg(F.min(payload).alias("_first"))
+    carry = first.select(*keys, "_bk", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bk")).alias("_carry"))
+    out = join_null_safe(inner, carry, [*keys, "_bk"], "left")
+    following = F.coalesce(F.col("_next"), F.col("_carry"))
+    return out.select(*df.columns, *[following[f].alias(prefix + f) for f in ["ts", *cols]])
+
+
 def running_max(df: DataFrame, keys: Sequence[str], value: str, out: str, ts: str = "ts",
                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """``out`` = maximum of ``value`` over all rows of the key up to and

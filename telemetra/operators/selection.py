@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +64,48 @@ def matcher(label: str, op: str, operand: str) -> Column:
     raise ValueError(f"unknown matcher op {op!r}")
 
 
+UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+_METRIC = re.compile(r"\s*([A-Za-z_:][A-Za-z0-9_:]*)\s*")
+_MATCHER = re.compile(r'\s*([A-Za-z_][A-Za-z0-9_]*)\s*(=~|!~|!=|=)\s*"((?:[^"\\]|\\.)*)"\s*(,|(?=\}))', re.DOTALL)
+_RANGE = re.compile(r"\s*\[([0-9]+)([smhd])\]\s*")
+
+
+@dataclass(frozen=True)
+class RangeSelector:
+    """A metric, matchers that must all hold, and how far to look back."""
+
+    text: str
+    metric: str
+    matchers: tuple[tuple[str, str, str], ...]
+    span: dt.timedelta
+
+    def selects(self, at: dt.datetime) -> Column:
+        """True for samples that the selector gives when evaluated at ``at``."""
+        cond = (F.col("metric") == self.metric) & (F.col("ts") > F.lit(at - self.span)) & (F.col("ts") <= F.lit(at))
+        for label, op, operand in self.matchers:
+            cond = cond & matcher(label, op, operand)
+        return cond
+
+
+def parse_selector(text: str) -> RangeSelector:
+    """Read a range selector as written for the query API, such as
+    ``MEMORY{job="fleet",zone!="a,b"}[3m]``. In quoted values, ``\\\\``, ``\\"`` and
+    ``\\n`` stand for a backslash, a quote and a line break."""
+    matchers, metric = [], _METRIC.match(text)
+    at = metric.end() if metric else 0
+    if metric and text[at:at + 1] == "{":
+        at += 1
+        while found := _MATCHER.match(text, at):
+            label, op, value, _ = found.groups()
+            matchers.append((label, op, re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], value, flags=re.DOTALL)))
+            at = found.end()
+        at = text.index("}", at) + 1 if text[at:].lstrip().startswith("}") else len(text)
+    span = _RANGE.fullmatch(text, at)
+    if not metric or not span:
+        raise ValueError(f"not a range selector: {text!r}")
+    return RangeSelector(text, metric[1], tuple(matchers), dt.timedelta(**{UNITS[span[2]]: int(span[1])}))
+
+
 def match_labels(df: DataFrame, matchers: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Keep rows for which every ``(label, op, operand)`` matcher holds."""
     cond = F.lit(True)

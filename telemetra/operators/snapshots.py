@@ -138,6 +138,20 @@ def all_samples(hosts: DataFrame, procs: DataFrame) -> DataFrame:
     return host_samples(hosts).unionByName(process_memory_samples(procs))
 
 
+def readings_from_samples(samples: DataFrame, keys: Sequence[str], fields: Sequence[str] | None = None) -> DataFrame:
+    """The inverse of :func:`host_samples`: one row per ``keys``, with each host
+    field in its own column (null where it has no sample).
+
+    Of several samples for one place, the highest seq wins, then the greatest value
+    (NaN greatest). Samples of other metrics or resources give no rows."""
+    fields = list(fields or _FAMILY)
+    wanted = F.lit(False)
+    for metric in dict.fromkeys(_FAMILY[f] for f in fields):
+        wanted = wanted | ((F.col("metric") == metric) & F.col("resource_type").isin([f for f in fields if _FAMILY[f] == metric]))
+    best = [F.max(F.when(F.col("resource_type") == f, F.struct("seq", "value"))).alias(f) for f in fields]
+    return samples.where(wanted).groupBy(*keys).agg(*best).select(*keys, *[F.col(f)["value"].alias(f) for f in fields])
+
+
 def vanished_counts(procs: DataFrame) -> DataFrame:
     """Per (instance, ts) cycle: how many distinct pids vanished wholly or
     partly (any memory field null), and which, ascending. Cycles without any

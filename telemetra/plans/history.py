@@ -8,6 +8,7 @@ default, other reports over all history (``span=None``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from telemetra.operators import selection as S
 from telemetra.operators import series as SR
 from telemetra.operators.ordered import with_previous
 from telemetra.operators.rows import distinct_rows, finite, latest_by, with_label_key
+from telemetra.operators.snapshots import readings_from_samples
 from telemetra.session import job_folder
 from telemetra.sources.tables import read_table
 
@@ -113,6 +115,32 @@ def label_values(spark: SparkSession, tables_dir: str, label: str = "zone") -> D
             .groupBy("metric", "label_value").agg(F.count(F.lit(1)).alias("series")))
 
 
+DEFAULT_SELECTORS = ['MEMORY{job="fleet",zone!="z-a,z-b"}[3m]', 'SYSTEM_percent{resource_type=~"used_(CPU|memory)_percent"}[1h]', "up[1d]"]
+
+
+def run_range_selectors(spark: SparkSession, tables_dir: str, selectors: Sequence[str] = tuple(DEFAULT_SELECTORS), at=None) -> DataFrame:
+    """What the query API would answer to each range selector at ``at``, taken from
+    stored history. All selectors share one scan and one reduction of the samples."""
+    samples = samples_of(spark, tables_dir)
+    at = at if at is not None else newest_ts(samples)
+    parsed = [S.parse_selector(text) for text in dict.fromkeys(selectors)]
+    if at is None or not parsed:
+        return samples.where("false").select(F.lit("").alias("selector"), *[c for c in samples.columns if c != "seq"])
+    # a condition on metric and time alone reaches the Parquet scan
+    near = samples.where(F.col("metric").isin([s.metric for s in parsed]) & (F.col("ts") > F.lit(at - max(s.span for s in parsed))) & (F.col("ts") <= F.lit(at)))
+    selecting = F.array_compact(F.array(*[F.when(s.selects(at), F.lit(s.text)) for s in parsed]))
+    hits = near.withColumn("_selectors", selecting).where(F.size("_selectors") > 0)
+    best = latest_by(with_label_key(hits), [*SR.SERIES_KEY, "ts"], ["seq", "value"], payload=["seq", "value", "_selectors"])
+    return best.select(F.explode("_selectors").alias("selector"), *SR.SERIES_COLS, F.map_from_entries("label_key").alias("labels"), "ts", "value")
+
+
+def host_readings_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole host readings rebuilt from stored history: one row per scrape, each host
+    field in its own column."""
+    wide = readings_from_samples(with_label_key(samples_of(spark, tables_dir)), ["job", "instance", "label_key", "ts"])
+    return wide.select("job", "instance", F.map_from_entries("label_key").alias("labels"), *wide.columns[3:])
+
+
 def series_listing(spark: SparkSession, tables_dir: str, metric: str = HOST_METRIC, start=None,
                    end=None) -> DataFrame:
     """Series of one metric with samples in ``[start, end]``, first and last times."""
@@ -394,3 +422,30 @@ SELECT metric, resource_type, job, instance, map_from_entries(lk) AS labels, ts,
        (CASE WHEN value >= pv THEN value - pv ELSE value END) / ((epoch_us(ts) - epoch_us(pts)) / 1e6) AS rate
 FROM p WHERE pts IS NOT NULL AND ts > pts
 """
+
+_HOST_CELLS = [("NETWORK_bytes", ["bytes_sent", "bytes_recv"]), ("NETWORK_packets", ["packets_sent", "packets_recv"]),
+               ("NETWORK_errors", ["errors_sent", "errors_recv"]), ("NETWORK_drops", ["drop_in", "drop_out"]),
+               ("MEMORY", ["total_memory", "available_memory", "used_memory", "free_memory"]),
+               ("DISK_usage", ["disk_total", "disk_used", "disk_free"]), ("DISK_RW_count", ["read_count", "write_count"]),
+               ("DISK_RW_bytes", ["read_bytes", "write_bytes"]), ("DISK_RW_time", ["read_time", "write_time"]),
+               ("SYSTEM_percent", ["used_CPU_percent", "used_disk_percent", "used_memory_percent"])]
+HOST_READINGS_FROM_HISTORY_SQL = """
+WITH s AS (SELECT job, instance, list_sort(map_entries(labels)) AS lk, ts, metric, resource_type, value FROM metric_samples
+           QUALIFY row_number() OVER (PARTITION BY job, instance, lk, ts, metric, resource_type ORDER BY seq DESC, value DESC) = 1)
+SELECT job, instance, map_from_entries(lk) AS labels, ts, """ + ", ".join(
+    f"max(value) FILTER (metric = '{m}' AND resource_type = '{f}') AS {f}" for m, fs in _HOST_CELLS for f in fs) + """
+FROM s WHERE """ + " OR ".join(f"(metric = '{m}' AND resource_type IN ({', '.join(map(repr, fs))}))" for m, fs in _HOST_CELLS) + """
+GROUP BY job, instance, lk, ts
+"""
+RUN_RANGE_SELECTORS_SQL = """
+WITH newest AS (SELECT max(ts) AS m FROM metric_samples),
+s AS (SELECT metric, resource_type, job, instance, list_sort(map_entries(labels)) AS lk, ts, value FROM metric_samples
+      QUALIFY row_number() OVER (PARTITION BY metric, resource_type, job, instance, lk, ts ORDER BY seq DESC, value DESC) = 1),
+hits AS (
+  SELECT 'MEMORY{job="fleet",zone!="z-a,z-b"}[3m]' AS selector, * FROM s, newest
+  WHERE metric = 'MEMORY' AND job = 'fleet' AND coalesce(map_from_entries(lk)['zone'], '') <> 'z-a,z-b' AND ts > m - INTERVAL 3 MINUTE
+  UNION ALL SELECT 'SYSTEM_percent{resource_type=~"used_(CPU|memory)_percent"}[1h]', * FROM s, newest
+  WHERE metric = 'SYSTEM_percent' AND resource_type IN ('used_CPU_percent', 'used_memory_percent') AND ts > m - INTERVAL 1 HOUR
+  UNION ALL SELECT 'up[1d]', * FROM s, newest WHERE metric = 'up' AND ts > m - INTERVAL 1 DAY)
+SELECT selector, metric, resource_type, job, instance, map_from_entries(lk) AS labels, ts, value FROM hits
+"""

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.labels import label_entries
-from telemetra.operators.joins import attach_target_labels, keep_declared
-from telemetra.operators.rows import distinct_rows_clustered, latest_by
-from telemetra.operators.snapshots import (host_history_samples, host_samples, process_history_samples,
+from telemetra.operators.joins import attach_catalog, attach_target_labels, keep_declared
+from telemetra.operators.rows import distinct_rows, distinct_rows_clustered, latest_by
+from telemetra.operators.snapshots import (all_samples, host_history_samples, host_samples, process_history_samples,
                                           process_memory_samples, vanished_counts)
 from telemetra.session import job_folder
 from telemetra.sources import exposition as X
 from telemetra.sources import responses as R
-from telemetra.sources.history import merge_into_history, read_history
+from telemetra.sources.history import as_history_rows, merge_into_history, read_history
 from telemetra.sources.tables import read_table
 
 
@@ -71,10 +71,13 @@ def ingest_exposition_scrapes(spark: SparkSession, tables_dir: str, history_path
     return samples
 
 
-def response_history_samples(bodies: DataFrame) -> DataFrame:
+def response_history_samples(bodies: DataFrame, readable: bool = False) -> DataFrame:
     """Every point of every usable response once per (series, ts): the one from
-    the greatest response_id, then the latest position in that body."""
+    the greatest response_id, then the latest position in that body. With
+    ``readable``, points whose value isn't a number are left out first."""
     pts = R.response_samples(bodies).withColumn("label_key", label_entries("labels"))
+    if readable:
+        pts = pts.where("value is not null")
     best = latest_by(pts, ["metric", "resource_type", "job", "instance", "label_key", "ts"],
                      ["response_id", "series_pos", "point_pos"], payload=["value", "value_text", "response_id"])
     return best.select("metric", "resource_type", "job", "instance", F.map_from_entries("label_key").alias("labels"),
@@ -102,6 +105,38 @@ def merge_samples_history(spark: SparkSession, tables_dir: str, history_path: st
     return read_history(spark, path).drop("day")
 
 
+def collect_all_families(spark: SparkSession, tables_dir: str, vanished_path: str | None = None) -> DataFrame:
+    """The whole collector as one feed: every host and process sample of the listed
+    targets, each with its family's help, type and label names.
+
+    Processes that vanished wholly or partly are counted per cycle in a table of
+    their own at ``vanished_path``."""
+    hosts, procs = (read_table(spark, tables_dir, t) for t in ("host_readings", "process_readings"))
+    vanished_counts(procs).write.mode("errorifexists").parquet(vanished_path or job_folder(spark, "vanished"))
+    samples = all_samples(distinct_rows(hosts), distinct_rows(procs.where("name is not null and create_time is not null")))
+    listed = attach_target_labels(samples, read_table(spark, tables_dir, "scrape_targets"))
+    return attach_catalog(listed, read_table(spark, tables_dir, "metric_catalog")).select(
+        "metric", "resource_type", "job", "instance", "ts", "value", "seq", "help", "type", "label_names")
+
+
+def backfill_history_from_responses(spark: SparkSession, tables_dir: str, history_path: str | None = None,
+                                    quarantine_path: str | None = None) -> DataFrame:
+    """Stored history with its holes filled by points that saved responses still hold.
+
+    A stored sample is never replaced, as it has a ``seq`` and a response's point has
+    none. The completed history is written to ``history_path``; running the job again
+    leaves it as it is. Unusable bodies are written to ``quarantine_path``. Returns the
+    history, with ``source`` telling 'stored' from 'response'."""
+    bodies = read_table(spark, tables_dir, "query_responses")
+    R.unusable_bodies(bodies).write.mode("errorifexists").parquet(quarantine_path or job_folder(spark, "response_quarantine"))
+    stored = read_table(spark, tables_dir, "metric_samples")
+    points = response_history_samples(bodies, readable=True)
+    path = history_path or job_folder(spark, "history")
+    merge_into_history(spark, as_history_rows(stored).unionByName(as_history_rows(points)), path)
+    source = F.when(F.col("response_id").isNull(), "stored").otherwise("response")
+    return read_history(spark, path, origin=True).select("metric", "resource_type", "job", "instance", "labels", "ts", "value", source.alias("source"))
+
+
 _TARGET_JOBS = "(SELECT DISTINCT job, instance FROM scrape_targets WHERE job IS NOT NULL AND instance IS NOT NULL)"
 INGEST_HOST_READINGS_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM host_readings),
@@ -167,3 +202,23 @@ FROM c
 QUALIFY row_number() OVER (PARTITION BY metric, resource_type, job, instance, lk, ts
                            ORDER BY response_id DESC, series_pos DESC, point_pos DESC) = 1
 """
+COLLECT_ALL_FAMILIES_SQL = """
+SELECT s.metric, resource_type, job, instance, ts, value, seq, help, type, label_names
+FROM (SELECT * FROM (""" + INGEST_HOST_READINGS_SQL + """)
+      UNION ALL
+      SELECT p.metric, p.resource_type, t.job, p.instance, p.ts, p.value, p.seq
+      FROM (""" + INGEST_PROCESS_READINGS_SQL + """) p JOIN """ + _TARGET_JOBS + """ t ON t.instance = p.instance
+      WHERE p.resource_type IS NOT NULL) s
+JOIN metric_catalog c ON c.metric = s.metric
+"""
+BACKFILL_HISTORY_FROM_RESPONSES_SQL = """
+WITH stored AS (
+  SELECT metric, resource_type, job, instance, list_sort(map_entries(labels)) AS lk, ts, value, 'stored' AS source FROM metric_samples
+  QUALIFY row_number() OVER (PARTITION BY metric, resource_type, job, instance, lk, ts ORDER BY seq DESC, value DESC) = 1),
+points AS (
+  SELECT metric, resource_type, job, instance, list_sort(map_entries(labels)) AS lk, ts, value, 'response' AS source
+  FROM (""" + INGEST_QUERY_RESPONSES_SQL + """) WHERE value IS NOT NULL)
+SELECT metric, resource_type, job, instance, map_from_entries(lk) AS labels, ts, value, source
+FROM (SELECT * FROM stored UNION ALL SELECT * FROM points)
+QUALIFY row_number() OVER (PARTITION BY metric, resource_type, job, instance, lk, ts ORDER BY source DESC) = 1
+"""

@@ -72,10 +72,12 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a history table; filters on ``day`` and ``metric`` prune partitions."""
+def read_history(spark: SparkSession, path: str, origin: bool = False) -> DataFrame:
+    """Scan a history table; filters on ``day`` and ``metric`` prune partitions.
+    With ``origin``, ``response_id`` tells which saved response a sample came from."""
     ensure_utc(spark)
-    return _stored(spark, path).drop("response_id")
+    rows = _stored(spark, path)
+    return rows if origin else rows.drop("response_id")
 
 
 MAX_RECORDS_PER_FILE = 5_000_000

@@ -73,6 +73,14 @@ CASES = [
     ("gauges", "gauge_write_ties", "GAUGE_WRITE_TIES_SQL"),
     ("gauges", "upsert_current_gauges", "UPSERT_CURRENT_GAUGES_SQL"),
     ("gauges", "scrape_ticks_asof", "SCRAPE_TICKS_ASOF_SQL"),
+    ("incidents", "memory_pressure_culprits", "MEMORY_PRESSURE_CULPRITS_SQL"),
+    ("incidents", "program_recovery_after_reboots", "PROGRAM_RECOVERY_AFTER_REBOOTS_SQL"),
+    ("alerts", "backtest_alert_rules", "BACKTEST_ALERT_RULES_SQL"),
+    ("alerts", "scrape_staleness_markers", "SCRAPE_STALENESS_MARKERS_SQL"),
+    ("history", "host_readings_from_history", "HOST_READINGS_FROM_HISTORY_SQL"),
+    ("history", "run_range_selectors", "RUN_RANGE_SELECTORS_SQL"),
+    ("ingest", "collect_all_families", "COLLECT_ALL_FAMILIES_SQL"),
+    ("ingest", "backfill_history_from_responses", "BACKFILL_HISTORY_FROM_RESPONSES_SQL"),
     ("quality", "duplicate_rows_report", "DUPLICATE_ROWS_REPORT_SQL"),
 ]
 
