@@ -328,6 +328,31 @@ def test_language_model_scores(spark, odd, empty):
     assert lm_scoring.score_texts(empty).count() == 0
 
 
+def test_unknown_words_score_below_all_others(spark):
+    rng = random.Random(4)
+    made_up = lambda: "".join(rng.choices("bcdfghjklmnp", k=12))
+    # made-up prose, some with a word of its own, and texts of words that stand nowhere else
+    words = prose(0, 3000).split()
+    rows = [(i, " ".join(rng.choices(words, k=80)) + (f" {made_up()}" if i % 2 else ""), "en", "a") for i in range(700)]
+    junk = [i for i in range(1000, 1400) if zlib.crc32(str(i).encode()) % 7 == 2]
+    rows += [(i, " ".join(made_up() for _ in range(50)), "en", "a") for i in junk]
+    found = {r.doc_id: r.score / r.n_tokens for r in lm_scoring.score_texts(table(spark, rows)).where("held_out").collect()}
+    assert max(found[i] for i in junk) < min(score for i, score in found.items() if i < 1000)
+    for once, twice in ((0, 0), (0, 5), (1, 0), (5, 0), (1000, 10), (1000, 900), (3, 10_000)):
+        seen, unknown = lm_scoring.rare_words(once, twice)
+        assert unknown <= seen and once * 10**seen <= 1
+
+
+def test_chances_of_all_words_sum_to_one():
+    rng = np.random.default_rng(5)
+    n, k = lm_scoring.N_CLASSES, lm_scoring.MARKS
+    weights = rng.normal(size=(3 * lm_scoring.N_FEATURES, n)), rng.normal(size=(lm_scoring.N_INNER, k))
+    biases = rng.normal(size=n), rng.normal(size=(n, k))
+    tokens = np.array([(0, 0), *itertools.product(range(1, n), range(k))]).T
+    same = np.repeat([[5], [lm_scoring.N_FEATURES + 9], [2 * lm_scoring.N_FEATURES + 77]], tokens.shape[1], axis=1)
+    assert (10 ** lm_scoring.log_chances(weights, biases, tokens, same)).sum() == pytest.approx(1)
+
+
 # Credentials below are made up for the test.
 def test_secret_spans(spark, odd, empty):
     rng = random.Random(2)
