@@ -13,15 +13,18 @@ from telemetra.operators.rows import latest_by
 from telemetra.schemas import GAUGE_KEY
 
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 # Most ticks generated from one row at a time by the as-of resampler.
 TICKS_PER_CHUNK = 5760
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the side's size; beyond the bound
-    the join stays a shuffle join (and adaptive execution may still convert it)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast only after checking the side's rows and their size as text;
+    beyond either bound the join stays a shuffle join (and adaptive execution may
+    still convert it)."""
+    width = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def attach_target_labels(samples: DataFrame, targets: DataFrame) -> DataFrame:

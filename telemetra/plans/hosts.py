@@ -246,7 +246,8 @@ def cpu_zscore_anomalies(spark: SparkSession, tables_dir: str, history: int = 40
                       F.avg("cpu").over(prev).alias("mean"), F.stddev_pop("cpu").over(prev).alias("std"))
     w = w.where(~F.col("_halo") & (F.col("_n") == history) & (F.col("std") > 0))
     z = (F.col("cpu") - F.col("mean")) / F.col("std")
-    return w.select("instance", "ts", "cpu", "mean", "std", z.alias("z")).where(F.abs("z") > limit)
+    scored = w.select("instance", "ts", "cpu", "mean", "std", z.alias("z"))
+    return scored.where(~F.isnan("z") & (F.abs("z") > limit))  # Spark orders NaN above all numbers
 
 
 def _chain(steps: DataFrame, keys: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from telemetra.operators.joins import attach_catalog, attach_target_labels, keep
 from telemetra.operators.rows import distinct_rows, distinct_rows_clustered, latest_by
 from telemetra.operators.snapshots import (all_samples, host_history_samples, host_samples, process_history_samples,
                                           process_memory_samples, vanished_counts)
-from telemetra.session import job_folder
+from telemetra.session import job_folder, written_once
 from telemetra.sources import exposition as X
 from telemetra.sources import responses as R
 from telemetra.sources.history import as_history_rows, merge_into_history, read_history
@@ -23,10 +23,9 @@ from telemetra.sources.tables import read_table
 def ingest_host_readings(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
     """Turn host readings into samples scoped to listed targets and merge them
     into the sample history (partitioned by UTC day and metric)."""
-    hosts = distinct_rows_clustered(read_table(spark, tables_dir, "host_readings"), ["instance", "ts"]) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    hosts = read_table(spark, tables_dir, "host_readings")
     targets = read_table(spark, tables_dir, "scrape_targets")
-    samples = attach_target_labels(host_samples(hosts), targets).select(
+    samples = attach_target_labels(host_samples(distinct_rows(hosts)), targets).select(
         "metric", "resource_type", "job", "instance", "ts", "value", "seq")
     history = attach_target_labels(host_history_samples(hosts), targets)
     merge_into_history(spark, history, history_path or job_folder(spark, "history"), ("day", "metric"), unique=True)
@@ -37,13 +36,13 @@ def ingest_process_readings(spark: SparkSession, tables_dir: str, history_path:
                             vanished_path: str | None = None) -> DataFrame:
     """Turn process readings into the twelve per-process memory samples (partial
     reads keep what was read) and report vanished processes per cycle."""
-    procs = distinct_rows_clustered(read_table(spark, tables_dir, "process_readings"), ["instance", "ts"]) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # repeated readings change neither the counts nor the history
+    procs = read_table(spark, tables_dir, "process_readings")
     # the side table first: a refused folder stops the job before the merge
     vanished_counts(procs).write.mode("errorifexists").parquet(vanished_path or job_folder(spark, "vanished"))
     merge_into_history(spark, process_history_samples(procs), history_path or job_folder(spark, "history"),
                        ("day", "metric"), unique=True)
-    return process_memory_samples(procs)
+    return process_memory_samples(distinct_rows(procs))
 
 
 def exposition_samples(lines: DataFrame, targets: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -62,8 +61,8 @@ def ingest_exposition_scrapes(spark: SparkSession, tables_dir: str, history_path
     scrapes = distinct_rows_clustered(read_table(spark, tables_dir, "exposition_scrapes"), ["instance", "ts"],
                                       spread=True)
     lines = X.explode_lines(scrapes).persist(StorageLevel.MEMORY_AND_DISK)
-    samples = exposition_samples(lines, read_table(spark, tables_dir, "scrape_targets"),
-                                 read_table(spark, tables_dir, "metric_catalog")).persist(StorageLevel.MEMORY_AND_DISK)
+    samples = written_once(exposition_samples(lines, read_table(spark, tables_dir, "scrape_targets"),
+                                              read_table(spark, tables_dir, "metric_catalog")), "exposition_samples")
     lines.where(F.col("kind") == "error").select("instance", F.col("scrape_ts").alias("ts"), "line_no", "line") \
         .write.mode("errorifexists").parquet(quarantine_path or job_folder(spark, "exposition_quarantine"))
     merge_into_history(spark, samples, history_path or job_folder(spark, "history"), ("day", "metric"))
@@ -91,7 +90,7 @@ def ingest_query_responses(spark: SparkSession, tables_dir: str, history_path: s
     bodies = read_table(spark, tables_dir, "query_responses")
     R.unusable_bodies(bodies).write.mode("errorifexists").parquet(
         quarantine_path or job_folder(spark, "response_quarantine"))
-    samples = response_history_samples(bodies).persist(StorageLevel.MEMORY_AND_DISK)
+    samples = written_once(response_history_samples(bodies), "response_samples")
     merge_into_history(spark, samples.drop("value_text"),
                        history_path or job_folder(spark, "history"), ("day", "metric"))
     return samples

@@ -7,11 +7,10 @@ Invalid or error bodies are quarantined with their reason, never fatal.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.session import job_folder
+from telemetra.session import job_folder, written_once
 from telemetra.sources import responses as R
 from telemetra.sources.tables import read_table
 
@@ -40,11 +39,11 @@ def resource_history_from_responses(spark: SparkSession, tables_dir: str, metric
                                     resource: str | None = None, quarantine_path: str | None = None) -> DataFrame:
     """Flagship: history of one resource of one metric from saved responses.
 
-    Every body is parsed once (kept, memory and disk, for the three uses);
+    Every body is parsed once, and stored for the three uses;
     bad bodies are written to ``quarantine_path`` (a fresh folder below the
     checkpoint root by default) with response_id and reason."""
     bodies = read_table(spark, tables_dir, "query_responses")
-    parsed = R.parse_bodies(bodies).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = written_once(R.parse_bodies(bodies), "parsed_responses")
     if resource is None:
         resource = choose_resource(bodies, metric, parsed) or ""
     quarantine_bodies(bodies, quarantine_path or job_folder(spark, "response_quarantine"), parsed)
