@@ -2,13 +2,20 @@
 
 Fixed patterns find the known forms. Every other long run of key-like characters
 is a candidate, which a small convolutional network judges by the kinds of
-characters in it and around it. The network is trained on labelled findings; its
-threshold is the highest that still finds the wanted share of held-out secrets.
+characters in it and around it; a long candidate is seen through a sliding view.
+
+The network has to find keys that no pattern announces. It learns them from the
+keys of the known forms, put where the corpus has harmless candidates: alone, behind
+other names, or at the end of a path. The harmless candidates themselves, also joined
+to longer names and paths, are its other label. Its threshold is the highest that
+still finds the wanted share of held-out secrets.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,16 +37,22 @@ KNOWN = (
 )
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 LEARNED = "learned"
-# Characters of the candidate, and of the text on either side, that the network sees.
+# Characters of a candidate that the network sees at once, and of the text on either side.
 INSIDE, AROUND = 40, 16
+# What keys are made of, besides those that the corpus shows.
+KEY_LETTERS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits,
+               string.ascii_uppercase + string.digits, "0123456789abcdef", string.ascii_letters + string.digits + "_-")
+KEY_LENGTHS = (20, 44)
 # Labelled findings of each label that are used for training, at most.
 TRAINING_FINDINGS = 4000
+# Characters of a harmless candidate that are used for training, at most.
+TRAINING_CHARACTERS = 200
 # Documents in which the training findings are looked for, about.
 TRAINING_DOCUMENTS = 20_000
-MIN_RECALL = 0.95
+MIN_RECALL = 0.98
 
 # The kinds of characters that the network tells apart; 0 is no character.
-_GROUPS = ("abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "0123456789", "=:", "\"'`", "+/", "_-", ".,;!?", " \t\r\n")
+_GROUPS = ("aeiou", "bcdf", "ghjklmnpqrstvwxyz", "AEIOU", "BCDF", "GHJKLMNPQRSTVWXYZ", "0123456789", "=:", "\"'`", "+/", "_-", ".,;!?", " \t\r\n")
 _KIND = np.full(256, len(_GROUPS) + 1, np.uint8)
 for _i, _group in enumerate(_GROUPS):
     _KIND[[ord(c) for c in _group]] = _i + 1
@@ -59,6 +72,12 @@ def view(text: str, start: int, end: int) -> str:
     return text[max(0, start - AROUND):start].rjust(AROUND, "\0") + text[start:min(end, start + INSIDE)].ljust(INSIDE, "\0") + text[end:end + AROUND].ljust(AROUND, "\0")
 
 
+def views(text: str, start: int, end: int) -> list[str]:
+    """The views that cover a candidate, each half over the next; the last one ends with it."""
+    last = max(start, end - INSIDE)
+    return [view(text, a, min(end, a + INSIDE)) for a in [*range(start, last, INSIDE // 2), last]]
+
+
 def _kinds(views: list[str]) -> np.ndarray:
     """A row of character kinds for each view; characters beyond Latin-1 count as letters do."""
     codes = np.frombuffer("".join(views).encode("utf-32-le"), "<u4").reshape(len(views), -1)
@@ -91,7 +110,7 @@ class SecretModel:
 
 
 def train_model(views: list[str], secret: np.ndarray, min_recall: float = MIN_RECALL, seed: int = 0,
-                n_filters: int = 16, width: int = 5, epochs: int = 12) -> SecretModel:
+                n_filters: int = 24, width: int = 5, epochs: int = 20) -> SecretModel:
     """A network fitted on four fifths of the findings, calibrated on the rest.
 
     Without at least ten findings of either label it accepts nothing.
@@ -123,38 +142,74 @@ def train_model(views: list[str], secret: np.ndarray, min_recall: float = MIN_RE
     model.slope = float(min(losses, key=losses.get))
     right = np.sort(model.scores([views[i] for i in held if secret[i] > 0]))
     if len(right):
-        # the highest threshold with the wanted recall, and never one that favours "no"
-        model.threshold = max(0.5, float(right[int((1 - min_recall) * len(right))]))
+        model.threshold = float(right[int((1 - min_recall) * len(right))])
     return model
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
-    """Candidates of ``docs`` with a label: (view, secret).
-
-    Those inside a known form are secrets, all others are not.
-    """
+    """Keys of the known forms, and all candidates outside them: (before, found, after, secret)."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            views, labels = [], []
+            rows = []
             for text in part.column("text").to_pylist():
-                spans = known_spans(text or "")
-                for m in CANDIDATE.finditer(text or ""):
-                    views.append(view(text, *m.span()))
-                    labels.append(any(a < m.end() and m.start() < b for a, b, _ in spans))
-            yield pa.RecordBatch.from_arrays([pa.array(views, pa.string()), pa.array(labels, pa.bool_())], ["view", "secret"])
+                text = text or ""
+                spans = known_spans(text)
+                rows += [("", m[group], "", True) for _, _, pattern, group, least in KNOWN for m in pattern.finditer(text) if len(m[group]) >= least]
+                for m in CANDIDATE.finditer(text):
+                    if not any(a < m.end() and m.start() < b for a, b, _ in spans):
+                        end = min(m.end(), m.start() + TRAINING_CHARACTERS)
+                        rows.append((text[max(0, m.start() - AROUND):m.start()], text[m.start():end], text[end:end + AROUND], False))
+            yield pa.RecordBatch.from_pylist([dict(zip(FINDING.names, row)) for row in rows], FINDING)
 
-    return docs.select("text").mapInArrow(find, "view string, secret boolean")
+    return docs.select("text").mapInArrow(find, "before string, found string, after string, secret boolean")
+
+
+FINDING = pa.schema([("before", pa.string()), ("found", pa.string()), ("after", pa.string()), ("secret", pa.bool_())])
+
+
+def training_views(keys: list[str], harmless: list[tuple[str, str, str]], seed: int = 0) -> tuple[list[str], np.ndarray]:
+    """What the network learns from: views, and whether each shows a key.
+
+    ``harmless`` has candidates with the text before and behind them. For each key, one
+    of its own letters or of :data:`KEY_LETTERS` takes the place of a harmless
+    candidate, or stands behind it as behind a folder or a name.
+    """
+    rng, seen, labels = random.Random(seed), [], []
+
+    def show(before: str, found: str, after: str, secret: bool) -> None:
+        text, start = before + found + after, len(before)
+        own = views(text, start, start + len(found))
+        seen.extend(own[-1:] if secret else own)
+        labels.extend([secret] * (1 if secret else len(own)))
+
+    for before, found, after in harmless:
+        show(before, found, after, False)
+        others = [rng.choice(harmless)[1] for _ in range(rng.randint(1, 3))]
+        longer = rng.choice("/_-").join([found[:rng.randint(3, 12)], *[other[:rng.randint(3, 12)] for other in others], found])[:TRAINING_CHARACTERS]
+        show(before, longer.upper() if rng.random() < 0.2 else longer, after, False)
+    places = harmless or [("", "", "")]
+    for i in range(max(len(keys), len(harmless)) if keys else 0):
+        key = keys[i % len(keys)]
+        if i % 3:
+            key = "".join(rng.choices(rng.choice(KEY_LETTERS), k=rng.randint(*KEY_LENGTHS)))
+        before, found, after = rng.choice(places)
+        lead = rng.choice(["", "", f"{found}/", f"/{found[:3]}/{found[3:6]}/{found[6:13]}/", f"/{found[:6]}/{found[6:12]}/", f"{found[:9]}="])
+        assign = rng.choice(["", "", f"{found[:8]} = ", f'{found[:8]}_key: "'])
+        show((before + assign)[-AROUND:], lead + key, after, True)
+    return seen, np.array(labels, bool)
 
 
 def fit_on_corpus(docs: DataFrame) -> SecretModel:
     """A model from at most ``TRAINING_FINDINGS`` findings of each label.
 
-    They come from an even sample of about ``TRAINING_DOCUMENTS`` documents.
+    They come from an even sample of about ``TRAINING_DOCUMENTS`` documents. Without
+    any known secret or any harmless candidate there, the model accepts nothing.
     """
     every = max(1, docs.count() // TRAINING_DOCUMENTS)
     found = labelled_findings(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)).distinct()
-    rows = [r for label in (True, False) for r in found.where(F.col("secret") == label).orderBy(F.xxhash64("view"), "view").limit(TRAINING_FINDINGS).collect()]
-    return train_model([r.view for r in rows], np.array([r.secret for r in rows]))
+    keys, harmless = ([tuple(r)[:3] for r in found.where(F.col("secret") == label).orderBy(F.xxhash64("found"), "found", "before", "after")
+                       .limit(TRAINING_FINDINGS).collect()] for label in (True, False))
+    return train_model(*training_views([key for _, key, _ in keys], harmless))
 
 
 def scan_texts(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -171,13 +226,15 @@ def scan_texts(docs: DataFrame, model: SecretModel) -> DataFrame:
             for order, (kind, quick, pattern, group, least) in enumerate(KNOWN):
                 for i in np.flatnonzero(pc.match_substring_regex(column, quick).to_numpy(zero_copy_only=False)).tolist():
                     spans[i] += [(m.start(), order, m.end(), kind) for m in pattern.finditer(texts[i]) if len(m[group]) >= least]
-            places, views = [], []
+            places, starts, seen = [], [], []
             for i, text in enumerate(texts):
                 for m in CANDIDATE.finditer(text):
                     if not any(a < m.end() and m.start() < b for a, _, b, _ in spans[i]):
                         places.append((i, m.start(), m.end()))
-                        views.append(view(text, *m.span()))
-            for k in np.flatnonzero(model.scores(views) >= model.threshold).tolist():
+                        starts.append(len(seen))
+                        seen += views(text, *m.span())
+            best = np.maximum.reduceat(model.scores(seen), starts) if starts else np.empty(0)
+            for k in np.flatnonzero(best >= model.threshold).tolist():
                 i, start, end = places[k]
                 spans[i].append((start, len(KNOWN), end, LEARNED))
             found = [[{"kind": kind, "start": a, "end": b} for a, _, b, kind in sorted(own)] for own in spans]

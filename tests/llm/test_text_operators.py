@@ -379,16 +379,30 @@ def test_secret_spans(spark, odd, empty):
     assert secret_scan.scan_texts(empty, secret_scan.fit_on_corpus(empty)).count() == 0
 
 
-def test_network_finds_held_out_secrets():
-    rng = random.Random(4)
-    secret = lambda: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=rng.randint(20, 40)))
-    plain = lambda: "-".join(prose(rng.randint(0, 10**6), 6).split())
-    texts = [(f"the value {f()} stands here", y) for _ in range(700) for f, y in ((secret, 1), (plain, 0))]
-    views = [secret_scan.view(t, 10, t.index(" stands")) for t, _ in texts]
-    labels = np.array([y for _, y in texts])
-    model = secret_scan.train_model(views[:1000], labels[:1000])
-    said = model.scores(views[1000:]) >= model.threshold
-    assert said[labels[1000:] == 1].mean() >= 0.9 and said[labels[1000:] == 0].mean() <= 0.05
+def test_network_finds_keys_that_no_pattern_announces(spark):
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    key = lambda: "".join(rng.choices(letters, k=rng.randint(20, 40)))
+    name = lambda n, joint="": joint.join(w for w in prose(rng.randint(0, 10**6), n * 3).split() if len(w) > 4)[:60]
+    # training texts have the known forms only, and long words
+    training = [(i, f"{prose(i, 20)} token = '{key()}' {prose(i, 5)} {name(6)} {name(5)}.", "en", "a") for i in range(600)]
+    model = secret_scan.fit_on_corpus(table(spark, training))
+    settings = ["{}", "client_key = {}", "/srv/data/config/{}", "https://host.test/v1/{}/end", '"{}"']
+    hidden = [(i, f"{prose(i, 9)} {settings[i % 5].format(key())} {prose(i, 4)}", "en", "a") for i in range(1000)]
+    clean = [(i, f"{prose(i, 9)} {name(4, '_-/'[i % 3])} {name(5)} /usr/{name(3, '/')} {prose(i, 4)}", "en", "a") for i in range(1000, 2000)]
+    found = {r.doc_id: len(r.found) for r in secret_scan.scan_texts(table(spark, hidden + clean), model).collect()}
+    for i in range(5):
+        assert np.mean([found[k] > 0 for k in range(i, 1000, 5)]) >= 0.9, settings[i]
+    assert np.mean([found[k] > 0 for k in range(1000, 2000)]) <= 0.03
+
+
+def test_views_cover_long_candidates():
+    text = "ab " + "".join(map(chr, range(200, 420))) + " cd"
+    for start, end in ((3, 223), (3, 43), (3, 44), (0, 2), (222, 223)):
+        seen = secret_scan.views(text, start, end)
+        assert all(len(v) == secret_scan.INSIDE + 2 * secret_scan.AROUND for v in seen)
+        assert set(text[start:end]) <= {c for v in seen for c in v[secret_scan.AROUND:-secret_scan.AROUND]}
+        assert seen[-1].rstrip("\0").endswith(text[end:end + secret_scan.AROUND])
 
 
 def test_token_files_are_counted_over_block_edges(spark):
