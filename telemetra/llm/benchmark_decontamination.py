@@ -36,9 +36,11 @@ POINT = "\x02"
 def raw_words(text: Column) -> Column:
     """A text's runs of letters and its numbers; names carry a mark in front.
 
+    A name is a capitalised word inside a sentence: behind another word on its line, but
+    not behind a colon, where a question may begin. Words in capitals only are none.
     A number with points or commas inside is one word. Of a name of several words the first stands for all.
     """
-    marked = F.regexp_replace(text, r"([\p{L}\p{N},;:]\s+)(?=\p{Lu})", "$1" + NAME)
+    marked = F.regexp_replace(text, r"([\p{L}\p{N},;][\x20\t]+)(?=\p{Lu}\p{M}*\p{Ll})", "$1" + NAME)
     short = F.regexp_replace(marked, r"(\x01[\p{L}\p{M}\p{N}]+)(?:\s+\x01[\p{L}\p{M}\p{N}]+)+", "$1")
     whole = F.regexp_replace(short, r"[.,](?<=\p{N}.)(?=\p{N})", POINT)
     return F.array_remove(F.split(whole, r"[^\p{L}\p{M}\p{N}\x01\x02]+|(?<=\p{N})(?=\p{L})"), "")
@@ -74,6 +76,11 @@ def _own_words(words: Column) -> Column:
     return F.size(F.filter(words, lambda w: ~w.startswith("<")))
 
 
+def _placed_windows(words: Column, sizes: list[int]) -> Column:
+    """The windows of all ``sizes``, each with the place where it begins."""
+    return F.flatten(F.array(*[F.transform(_windows(words, n), lambda h, i: F.struct(i.alias("spot"), h.alias("window"))) for n in sizes]))
+
+
 def _question_windows(benchmark: DataFrame) -> DataFrame:
     """The windows to look for: item_id, at, window, length, n_windows, whole, own_words.
 
@@ -107,14 +114,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     """
     questions = _question_windows(benchmark).checkpoint()
     texts = docs.where("text is not null and doc_id is not null").select("doc_id", "text")
-    spots = texts.select("doc_id", F.posexplode(
-        _bind(_bind(raw_words(F.col("text")), template), lambda words: _windows(words))).alias("spot", "window"))
-    short = sorted(r.length for r in questions.where(F.col("length") < WINDOW_WORDS).select("length").distinct().collect())
-    if short:
-        def placed(words: Column) -> Column:
-            return F.flatten(F.array(*[F.transform(_windows(words, n), lambda h, i: F.struct(i.alias("spot"), h.alias("window"))) for n in short]))
-
-        spots = spots.union(texts.select("doc_id", F.explode(_bind(_bind(raw_words(F.col("text")), template), placed)).alias("s")).select("doc_id", "s.*"))
+    sizes = sorted({WINDOW_WORDS, *[r.length for r in questions.select("length").distinct().collect()]})
+    spots = texts.select("doc_id", F.explode(_bind(
+        _bind(raw_words(F.col("text")), template), lambda words: _placed_windows(words, sizes))).alias("found")).select("doc_id", "found.*")
     runs = (spots.join(broadcast_if_small(questions), "window")
             .groupBy("doc_id", "item_id", (F.col("spot") - F.col("at")).alias("shift"))
             .agg(F.collect_set("at").alias("ats"), *[F.first(c).alias(c) for c in ("length", "n_windows", "whole", "own_words")]))
