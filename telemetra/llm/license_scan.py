@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,54 +31,88 @@ STRIDE = 4
 RETRIEVAL = 0.999
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
-# Notices that programs and texts carry, by SPDX identifier.
+# Rows of one licence that are at most this many words apart are parts of one notice.
+NOTICE_GAP = 120
+
+_FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+_CREATIVE = "This work is licensed under a Creative Commons {} 4.0 International License"
+# Notices that programs and texts carry, by SPDX identifier: the short forms in common
+# use, and the sentences of the long ones that tell them from others.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the License"],
-    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "Licensed under the MIT License"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "GPL-3.0": ["licensed under the GNU General Public License, version 3", _FREE.format("General Public License", "3")],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2", _FREE.format("General Public License", "2")],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3", _FREE.format("Lesser General Public License", "3")],
+    "LGPL-2.1": ["licensed under the GNU Lesser General Public License, version 2.1", _FREE.format("Lesser General Public License", "2.1")],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3", _FREE.format("Affero General Public License", "3")],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", _CREATIVE.format("Attribution")],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", _CREATIVE.format("Attribution-ShareAlike")],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", _CREATIVE.format("Attribution-NonCommercial")],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0", _CREATIVE.format("Attribution-NoDerivatives")],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
+    "BSD-2-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "BSD-3-Clause": ["nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "all-rights-reserved": ["All rights reserved"],
 }
+# Licences whose notice begins with all of another one's.
+INCLUDES = {"BSD-3-Clause": "BSD-2-Clause"}
 
 
-def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every run of five words, and where each text's begin (one entry more).
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and where each text's begin (one entry more).
 
     Case and punctuation around words don't count, nor do words of punctuation
-    only, such as the marks that begin a comment's lines. A text's last four runs reach
-    into nothing: their missing words count as a word of their own.
+    only, such as the marks that begin a comment's lines.
     """
     words, starts = split_words(texts)
     words, starts = drop_empty(pc.ascii_trim(words, PUNCTUATION), starts)
     coded = words.dictionary_encode()
     table = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()] or [0], np.uint64)
-    own = table[coded.indices.to_numpy()] if len(words) else np.empty(0, np.uint64)
-    own = np.concatenate([own, np.zeros(SHINGLE_WORDS, np.uint64)])
-    text_of = np.concatenate([np.repeat(np.arange(len(starts) - 1), np.diff(starts)), np.full(SHINGLE_WORDS, -1)])
-    total, n = np.zeros(len(words), np.uint64), len(words)
-    for k in range(SHINGLE_WORDS):
+    return table[coded.indices.to_numpy()] if len(words) else np.empty(0, np.uint64), starts
+
+
+def shingle_hashes(words: np.ndarray, starts: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """A hash of every run of ``size`` words, by the run's first word.
+
+    A text's last runs reach into nothing: their missing words count as a word of
+    their own.
+    """
+    own, n = np.concatenate([words, np.zeros(size, np.uint64)]), len(words)
+    text_of = np.concatenate([np.repeat(np.arange(len(starts) - 1), np.diff(starts)), np.full(size, -1)])
+    total = np.zeros(n, np.uint64)
+    for k in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + np.where(text_of[k:k + n] == text_of[:n], own[k:k + n], np.uint64(1))
-    return total ^ (total >> np.uint64(29)), starts
+    return total ^ (total >> np.uint64(29))
 
 
 class Templates:
-    """The templates' shingles and signatures."""
+    """The templates' shingles and signatures.
+
+    A notice shorter than a shingle is one of its own length; ``short`` has these by length."""
 
     def __init__(self, notices: dict[str, list[str]]):
-        self.names = [name for name, texts in notices.items() for _ in texts]
-        hashes, starts = shingle_hashes(pa.array([t for texts in notices.values() for t in texts], pa.string()))
-        # without the runs over a notice's end
-        self.shingles = [np.unique(hashes[a:max(a + 1, b - SHINGLE_WORDS + 1)]) for a, b in pairwise(starts.tolist())]
-        longest = max(map(len, self.shingles))
+        names = [name for name, texts in notices.items() for _ in texts]
+        words, starts = word_hashes(pa.array([t for texts in notices.values() for t in texts], pa.string()))
+        hashes = shingle_hashes(words, starts)
+        self.names, self.shingles, self.short = [], [], {}
+        for name, a, b in zip(names, starts[:-1].tolist(), starts[1:].tolist()):
+            if b - a >= SHINGLE_WORDS:
+                self.names.append(name)
+                self.shingles.append(np.unique(hashes[a:b - SHINGLE_WORDS + 1]))  # without the runs over its end
+            elif b > a:
+                self.short.setdefault(b - a, {})[int(shingle_hashes(words[a:b], np.array([0, b - a]), b - a)[0])] = name
+        longest = max(map(len, self.shingles), default=1)
         # a window holds a whole short notice or is filled by a long one
         least = min(1 / (2 * STRIDE), 2 * STRIDE * MIN_CONTAINMENT / (2 * STRIDE + longest))
         self.bands = math.ceil(math.log(1 - RETRIEVAL) / math.log(1 - least))
         rng = np.random.default_rng(0)
         self.factors = rng.integers(0, 2**63, self.bands, np.uint64) * np.uint64(2) + np.uint64(1)
-        self.signatures = np.array([[(s * f).min() for f in self.factors] for s in self.shingles], np.uint64)
+        self.signatures = np.array([[(s * f).min() for f in self.factors] for s in self.shingles], np.uint64).reshape(-1, self.bands)
 
     def retrieve(self, hashes: np.ndarray) -> np.ndarray:
         """For each template (row) and window (column), whether a band agrees.
@@ -112,19 +145,40 @@ def _best(rows: list[tuple]) -> list[tuple]:
     return sorted(kept, key=lambda r: (r[0], r[2], r[1]))
 
 
+def _joined(rows: list[tuple]) -> list[tuple]:
+    """The rows with those merged that are parts of one notice; the fullest part's share counts."""
+    done: list[tuple | None] = []
+    latest: dict[tuple, int] = {}
+    for doc, name, first, length, share in rows:
+        for part in (name, INCLUDES.get(name)):
+            before = done[k] if (k := latest.get((doc, part))) is not None else None
+            if before and first - before[2] - before[3] <= NOTICE_GAP:
+                first, length, share = before[2], max(before[3], first + length - before[2]), max(before[4], share)
+                done[k] = None
+        latest[doc, name] = len(done)
+        done.append((doc, name, first, length, share))
+    return sorted((row for row in done if row), key=lambda r: (r[0], r[2], r[1]))
+
+
 def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """Licence notices in texts: doc_id, license, first_word, n_words, containment.
 
-    One row for each place that holds at least ``MIN_CONTAINMENT`` of a notice's
-    shingles, unless a fuller match overlaps it. Null texts and texts of fewer than five words hold none.
+    One row for each notice, of which the text holds at least ``MIN_CONTAINMENT`` of a
+    template's shingles, unless a fuller match overlaps it. Templates of fewer than five
+    words must be there as they are. Null texts hold none.
     """
     notices = notices or NOTICES
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates(notices)
         for part in text_slices(batches):
-            hashes, starts = shingle_hashes(part.column("text"))
-            rows = []
+            words, starts = word_hashes(part.column("text"))
+            hashes, rows = shingle_hashes(words, starts), []
+            for size, named in templates.short.items():
+                runs = shingle_hashes(words, starts, size)
+                for at in np.flatnonzero(np.isin(runs, np.array(list(named), np.uint64))).tolist():
+                    doc = int(np.searchsorted(starts, at, "right")) - 1
+                    rows.append((doc, named[int(runs[at])], at - int(starts[doc]), size, 1.0))
             if len(hashes):
                 for t, windows in enumerate(templates.retrieve(hashes)):
                     shingles = templates.shingles[t]
@@ -140,7 +194,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None)
                         if share >= MIN_CONTAINMENT:
                             doc = int(np.searchsorted(starts, place[0], "right")) - 1
                             rows.append((doc, templates.names[t], int(place[0] - starts[doc]), int(place[-1] - place[0]) + SHINGLE_WORDS, share))
-            doc, name, first, length, share = zip(*_best(rows)) if rows else ([],) * 5
+            doc, name, first, length, share = zip(*_joined(_best(rows))) if rows else ([],) * 5
             yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(doc, pa.int64())), pa.array(name, pa.string()), pa.array(first, pa.int64()),
                                               pa.array(length, pa.int64()), pa.array(share, pa.float64())],
                                              ["doc_id", "license", "first_word", "n_words", "containment"])

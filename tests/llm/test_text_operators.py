@@ -214,6 +214,9 @@ def test_edited_and_short_benchmark_questions(spark):
         4: question.replace("12", "9").replace(" 7 ", " 9 "), 5: question.replace("Marco", "Elena Maria Bianchi"), 6: question.replace("dollars and then", "dollars then"),
     }
     others = {11: (short.replace("12", "40"), 2), 12: (sparse.replace("15", "2,5"), 3), 13: ("12 of 7", 4)}
+    # where questions usually stand: behind a mark, in a line of their own, or in capitals
+    others |= {30 + i: (lead + short.replace("12", "31"), 2) for i, lead in enumerate(["Q: ", "Question: ", "Problem 3\n", "Task\n\n", "1) "])}
+    others |= {40: (short.upper(), 2), 41: ("QUESTION: " + question.upper().replace("MARCO", "Marco"), 1)}
     clean = {20: "3 of 5", 21: "What is 12 minus 7?", 22: sparse[:20], 23: "On Monday the trader Marco sold 12 boxes of pears"}
     rows = {**found, **{i: t for i, (t, _) in others.items()}, **clean}
     docs = table(spark, [(i, f"{prose(i, 60)}. {t} {prose(i + 50, 60)}", "en", "a") for i, t in rows.items()])
@@ -296,6 +299,16 @@ def test_communication_matrix_follows_the_hypergeometric_law():
     assert np.allclose(draws.var(axis=0), 30 * 0.25 * 0.75 * 70 / 99, rtol=0.12)
 
 
+def test_shares_of_large_partitions_follow_the_hypergeometric_law():
+    rng = np.random.default_rng(3)
+    for wanted, other, draws in ((125, 875, 900), (10, 5, 12), (1, 999, 500), (3 * 10**9, 10**10, 12 * 10**9), (10**12, 10**12, 4 * 10**6), (7, 0, 5), (5, 6, 0)):
+        found = np.array([sharding.draw_share(rng, wanted, other, draws) for _ in range(1500)], float)
+        total, mean = wanted + other, draws * wanted / (wanted + other)
+        variance = mean * other / total * (total - draws) / max(total - 1, 1)
+        assert found.min() >= max(0, draws - other) and found.max() <= min(wanted, draws)
+        assert abs(found.mean() - mean) <= 4 * (variance / 1500) ** 0.5 and found.var() == pytest.approx(variance, rel=0.15)
+
+
 def test_license_notices(spark, odd, empty):
     mit = license_scan.NOTICES["MIT"][1]
     rows = [(1, f"{prose(1, 900)} {mit}, {prose(2, 30)}", "en", "a"), (2, mit.upper().replace(" ", "\n  * "), "en", "a"),
@@ -310,6 +323,30 @@ def test_license_notices(spark, odd, empty):
     assert license_scan.scan_licenses(odd).count() == license_scan.scan_licenses(empty).count() == 0
 
 
+def test_each_notice_is_one_row(spark):
+    free = """This program is free software: you can redistribute it and/or modify
+        it under the terms of the GNU {} as published by
+        the Free Software Foundation, either version {} of the License, or
+        (at your option) any later version."""
+    conditions = """Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above notice."""
+    texts = {
+        "GPL-3.0": free.format("General Public License", 3), "AGPL-3.0": free.format("Affero General Public License", 3),
+        "GPL-2.0": free.format("General Public License", 2).replace("software:", "software;"), "BSD-2-Clause": conditions,
+        "BSD-3-Clause": conditions + """ 3. Neither the name of the copyright holder nor the names of its contributors may
+            be used to endorse or promote products derived from this software without specific prior written permission.""",
+        "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+            you may not use this file except in compliance with the License.""",
+        "MPL-2.0": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "all-rights-reserved": "© 2024 Example. All rights reserved.",
+    }
+    docs = table(spark, [(i, f"{prose(i, 30)} {t} {prose(i, 300)} {t}", "en", "a") for i, t in enumerate(texts.values())] + [(99, "all rights are reserved", "en", "a")])
+    found = Counter((r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect())
+    assert found == {(i, name): 2 for i, name in enumerate(texts)}
+
+
 def test_language_model_scores(spark, odd, empty):
     rng = random.Random(1)
     # made-up sentences in which a word tells the next one
