@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.functions.labels import plain_decimal
+from telemetra.functions.labels import parse_process_label, plain_decimal
 from telemetra.schemas import (DISK_IO_FIELDS, DISK_USAGE_FIELDS, HOST_FIELD_FAMILIES, HOST_PERCENT_FIELDS,
                                MEMORY_FIELDS, NETWORK_FIELDS, PROCESS_FAMILY_PREFIX, PROCESS_FIELDS)
 
@@ -152,6 +152,21 @@ def readings_from_samples(samples: DataFrame, keys: Sequence[str], fields: Seque
     return samples.where(wanted).groupBy(*keys).agg(*best).select(*keys, *[F.col(f)["value"].alias(f) for f in fields])
 
 
+def process_readings_from_samples(samples: DataFrame, keys: Sequence[str], fields: Sequence[str] = PROCESS_FIELDS) -> DataFrame:
+    """The inverse of :func:`process_memory_samples`: one row per ``keys`` and process,
+    with each memory field in its own column (null where it has no sample).
+
+    Name, pid and creation time are read from the series' label; samples whose label
+    isn't a process label of their own metric give no rows."""
+    metrics = [PROCESS_FAMILY_PREFIX + f for f in fields]
+    named = samples.where(F.col("metric").isin(metrics)).withColumn("_p", parse_process_label("resource_type"))
+    own = named.where((F.concat(F.lit(PROCESS_FAMILY_PREFIX), "_p.field") == F.col("metric")) & F.col("_p.pid").isNotNull())
+    process = ["name", "pid", "create_time"]
+    best = [F.max(F.when(F.col("field") == f, F.struct("seq", "value"))).alias(f) for f in fields]
+    wide = own.select(*keys, *[F.col(f"_p.{c}").alias(c) for c in [*process, "field"]], "seq", "value").groupBy(*keys, *process).agg(*best)
+    return wide.select(*keys, *process, *[F.col(f)["value"].alias(f) for f in fields])
+
+
 def vanished_counts(procs: DataFrame) -> DataFrame:
     """Per (instance, ts) cycle: how many distinct pids vanished wholly or
     partly (any memory field null), and which, ascending. Cycles without any

@@ -1,4 +1,5 @@
-"""Alert rules and staleness over stored history, on the scraper's grid of ticks.
+"""Alert rules, staleness and availability over stored history, on the scraper's grid
+of ticks.
 
 A sample holds from its time until the next sample of its series, or until it is
 too old. Rules are judged once for each such span of ticks; single ticks are never
@@ -15,10 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.functions.values import utc_instant
 from telemetra.operators.ordered import label_runs, with_next, with_previous
 from telemetra.operators.rows import latest_by, with_label_key
 from telemetra.operators.series import SERIES_COLS, SERIES_KEY
 from telemetra.plans.history import LOOKBACK, newest_ts, samples_of
+from telemetra.sources.tables import read_table
 
 STEP = dt.timedelta(seconds=15)
 CONDITIONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le, "==": operator.eq, "!=": operator.ne}
@@ -60,18 +63,18 @@ def _time(tick: Column, step: dt.timedelta) -> Column:
     return F.timestamp_micros(tick * _micros(step))
 
 
-def tick_spans(samples: DataFrame, until: dt.datetime, lookback: dt.timedelta = LOOKBACK, step: dt.timedelta = STEP) -> DataFrame:
+def tick_spans(samples: DataFrame, keys: Sequence[str], until: dt.datetime, lookback: dt.timedelta = LOOKBACK, step: dt.timedelta = STEP) -> DataFrame:
     """The ticks that see each sample, as numbers ``first`` to ``last`` of steps
-    since the epoch: from the sample on, before the next sample of its series, less
+    since the epoch: from the sample on, before the next sample of its ``keys``, less
     than ``lookback`` later and up to ``until``. Samples that no tick sees are left out.
 
-    Of samples sharing series and ts, the highest seq counts, then the greatest value.
+    Of samples sharing keys and ts, the highest seq counts, then the greatest value.
     """
-    one = latest_by(with_label_key(samples), [*SERIES_KEY, "ts"], ["seq", "value"], payload=["seq", "value"])
-    spans = with_next(one.select(*SERIES_KEY, "ts", "value"), SERIES_KEY)
+    one = latest_by(samples, [*keys, "ts"], ["seq", "value"], payload=["seq", "value"])
+    spans = with_next(one.select(*keys, "ts", "value"), keys)
     ts, size = F.unix_micros("ts"), _micros(step)
     end = F.least(ts + (_micros(lookback) - 1), F.unix_micros("next_ts") - 1, F.unix_micros(F.lit(until)))
-    return spans.select(*SERIES_KEY, "ts", "value", F.ceil(ts / size).alias("first"), F.floor(end / size).alias("last")).where("first <= last")
+    return spans.select(*keys, "ts", "value", F.ceil(ts / size).alias("first"), F.floor(end / size).alias("last")).where("first <= last")
 
 
 def find_alerts(samples: DataFrame, rules: Sequence[AlertRule], until: dt.datetime, lookback: dt.timedelta = LOOKBACK, step: dt.timedelta = STEP) -> DataFrame:
@@ -89,7 +92,7 @@ def find_alerts(samples: DataFrame, rules: Sequence[AlertRule], until: dt.dateti
     hits = F.array_compact(F.array(*[F.when(r.watches() & r.holds(), F.struct(
         F.lit(r.alert).alias("alert"), F.lit(-(-_micros(r.hold) // size)).cast("long").alias("hold"))) for r in rules]))
     keys = ["alert", "hold", *SERIES_KEY]
-    holding = tick_spans(samples.where(watched), until, lookback, step).select(*SERIES_KEY, "ts", "first", "last", F.inline(hits))
+    holding = tick_spans(with_label_key(samples.where(watched)), SERIES_KEY, until, lookback, step).select(*SERIES_KEY, "ts", "first", "last", F.inline(hits))
     after = with_previous(holding, keys, ["last"])
     starts = F.col("prev_last").isNull() | (F.col("first") > F.col("prev_last") + 1)
     runs = label_runs(after.withColumn("starts", starts), keys, F.col("starts")).groupBy(*keys, "run_start").agg(
@@ -127,6 +130,41 @@ def scrape_staleness_markers(spark: SparkSession, tables_dir: str, lookback: dt.
     return staleness_markers(samples, newest_ts(samples) or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), lookback)
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def daily_availability(up: DataFrame, targets: DataFrame, lookback: dt.timedelta = LOOKBACK, step: dt.timedelta = STEP) -> DataFrame:
+    """How many ticks of each UTC day every target was up (its latest ``up`` sample is
+    1), down (0) or neither known, from the first ``up`` sample of any target to the last.
+
+    ``targets`` has job and instance; targets that only ``up`` knows count too."""
+    size = _micros(step)
+    first_us, last_us = up.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+    first, last = (-(-first_us // size), last_us // size) if last_us is not None else (1, 0)
+    per_day = DAY_MICROS // size
+    listed = targets.select("job", "instance").union(up.select("job", "instance")).distinct()
+    if first > last:
+        days = listed.where("false").withColumn("_day", F.lit(0).cast("long"))
+    else:
+        days = listed.withColumn("_day", F.explode(F.sequence(F.lit(first // per_day), F.lit(last // per_day))))
+    spans = tick_spans(up, ["job", "instance"], utc_instant(last_us or 0), lookback, step).where(F.col("value").isin(0.0, 1.0))
+    cut = spans.withColumn("_day", F.explode(F.sequence(F.floor(F.col("first") / per_day), F.floor(F.col("last") / per_day))))
+    ticks = F.least("last", (F.col("_day") + 1) * per_day - 1) - F.greatest("first", F.col("_day") * per_day) + 1
+    known = cut.groupBy("job", "instance", "_day").agg(
+        F.sum(F.when(F.col("value") == 1, ticks).otherwise(0)).alias("up_ticks"), F.sum(F.when(F.col("value") == 0, ticks).otherwise(0)).alias("down_ticks"))
+    whole = F.least(F.lit(last), (F.col("_day") + 1) * per_day - 1) - F.greatest(F.lit(first), F.col("_day") * per_day) + 1
+    out = days.join(known, ["job", "instance", "_day"], "left").fillna(0, ["up_ticks", "down_ticks"])
+    return out.select("job", "instance", F.date_add(F.lit(dt.date(1970, 1, 1)), F.col("_day").cast("int")).alias("day"), "up_ticks", "down_ticks",
+                      (whole - F.col("up_ticks") - F.col("down_ticks")).alias("unknown_ticks"),
+                      F.try_divide("up_ticks", F.col("up_ticks") + F.col("down_ticks")).alias("availability"))
+
+
+def target_availability_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every scrape target and UTC day, how long it was up, down or not scraped."""
+    up = samples_of(spark, tables_dir).where(F.col("metric") == "up")
+    return daily_availability(up, read_table(spark, tables_dir, "scrape_targets"))
+
+
 BACKTEST_ALERT_RULES_SQL = """
 WITH rules(alert, metric, resource_type, hold) AS (VALUES
   ('memory_high', 'SYSTEM_percent', 'used_memory_percent', 60), ('process_large', 'ProcessesMemory_private', NULL, 300), ('target_down', 'up', NULL, 60)),
@@ -153,3 +191,18 @@ n AS (SELECT *, make_timestamp((epoch_ms(ts + INTERVAL 5 MINUTE) // 15000 + 1) *
 SELECT metric, resource_type, job, instance, map_from_entries(lk) AS labels, tick, ts AS last_ts, next_ts
 FROM n WHERE (next_ts IS NULL OR next_ts > tick) AND tick <= (SELECT max(ts) FROM metric_samples)
 """
+
+TARGET_AVAILABILITY_DAILY_SQL = """
+WITH up AS (SELECT job, instance, ts, value FROM metric_samples WHERE metric = 'up'
+            QUALIFY row_number() OVER (PARTITION BY job, instance, ts ORDER BY seq DESC, value DESC) = 1),
+b AS (SELECT ceil(epoch_ms(min(ts)) / 15000)::BIGINT AS f, epoch_ms(max(ts)) // 15000 AS l FROM up),
+k AS (SELECT unnest(range(f, l + 1)) AS k FROM b),
+t AS (SELECT DISTINCT job, instance FROM scrape_targets UNION SELECT DISTINCT job, instance FROM up),
+g AS (SELECT job, instance, k, make_timestamp(k * 15000000) AS tick FROM t, k),
+s AS (SELECT g.*, CASE WHEN up.ts > tick - INTERVAL 5 MINUTE THEN value END AS value
+      FROM g ASOF LEFT JOIN up ON up.job = g.job AND up.instance = g.instance AND g.tick >= up.ts)
+SELECT job, instance, tick::DATE AS day, count(*) FILTER (value = 1) AS up_ticks, count(*) FILTER (value = 0) AS down_ticks,
+       count(*) - count(*) FILTER (value IN (0, 1)) AS unknown_ticks,
+       count(*) FILTER (value = 1) / nullif(count(*) FILTER (value IN (0, 1)), 0) AS availability
+FROM s GROUP BY ALL
+"""

@@ -19,7 +19,8 @@ from telemetra.operators import selection as S
 from telemetra.operators import series as SR
 from telemetra.operators.ordered import with_previous
 from telemetra.operators.rows import distinct_rows, finite, latest_by, with_label_key
-from telemetra.operators.snapshots import readings_from_samples
+from telemetra.operators.snapshots import process_readings_from_samples, readings_from_samples
+from telemetra.schemas import PROCESS_FIELDS
 from telemetra.session import job_folder
 from telemetra.sources.tables import read_table
 
@@ -141,6 +142,13 @@ def host_readings_from_history(spark: SparkSession, tables_dir: str) -> DataFram
     return wide.select("job", "instance", F.map_from_entries("label_key").alias("labels"), *wide.columns[3:])
 
 
+def process_readings_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of process readings rebuilt from stored history, for fleets of which
+    only the scraper's data was kept."""
+    wide = process_readings_from_samples(with_label_key(samples_of(spark, tables_dir)), ["job", "instance", "label_key", "ts"])
+    return wide.select("job", "instance", F.map_from_entries("label_key").alias("labels"), *wide.columns[3:])
+
+
 def series_listing(spark: SparkSession, tables_dir: str, metric: str = HOST_METRIC, start=None,
                    end=None) -> DataFrame:
     """Series of one metric with samples in ``[start, end]``, first and last times."""
@@ -423,6 +431,16 @@ SELECT metric, resource_type, job, instance, map_from_entries(lk) AS labels, ts,
 FROM p WHERE pts IS NOT NULL AND ts > pts
 """
 
+PROCESS_READINGS_FROM_HISTORY_SQL = """
+WITH l AS (SELECT job, instance, list_sort(map_entries(labels)) AS lk, ts, seq, value, substr(metric, 17) AS field,
+                  regexp_extract(resource_type, '(?s)^(.*)_([0-9]+)_([0-9]+\\.[0-9]+)_ ?([a-z_]+)$', ['name', 'pid', 'created', 'field']) AS p
+           FROM metric_samples WHERE metric IN (""" + ", ".join(f"'ProcessesMemory_{f}'" for f in PROCESS_FIELDS) + """)),
+s AS (SELECT job, instance, lk, ts, p.name AS name, p.pid::BIGINT AS pid, p.created::DOUBLE AS create_time, field, value FROM l WHERE p.field = l.field
+      QUALIFY row_number() OVER (PARTITION BY job, instance, lk, ts, p.name, p.pid::BIGINT, p.created::DOUBLE, l.field ORDER BY seq DESC, value DESC) = 1)
+SELECT job, instance, map_from_entries(lk) AS labels, ts, name, pid, create_time, """ + ", ".join(
+    f"max(value) FILTER (field = '{f}') AS {f}" for f in PROCESS_FIELDS) + """
+FROM s GROUP BY job, instance, lk, ts, name, pid, create_time
+"""
 _HOST_CELLS = [("NETWORK_bytes", ["bytes_sent", "bytes_recv"]), ("NETWORK_packets", ["packets_sent", "packets_recv"]),
                ("NETWORK_errors", ["errors_sent", "errors_recv"]), ("NETWORK_drops", ["drop_in", "drop_out"]),
                ("MEMORY", ["total_memory", "available_memory", "used_memory", "free_memory"]),

@@ -166,6 +166,33 @@ def disk_io_hourly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("write_bytes_per_s", F.col("write_bytes") / F.col("seconds"))
 
 
+FAULT_COUNTERS = ["packets_sent", "packets_recv", "errors_sent", "errors_recv", "drop_in", "drop_out", "read_count", "write_count", "read_time", "write_time"]
+
+
+def host_fault_signs_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and UTC day, signs of failing links and disks: faulty and dropped
+    packets per million, and milliseconds per disk operation, from the increases
+    between readings at most 60 s apart (restart-aware)."""
+    r = one_reading_per_instant(readings_of(spark, tables_dir)).select("instance", "ts", *FAULT_COUNTERS)
+    p = with_previous(r, ["instance"], FAULT_COUNTERS).where(seconds_between("ts", "prev_ts") <= RUN_GAP_SECONDS)
+
+    def increase(*counters, read=()):
+        """Summed increases, over pairs in which the fields of ``read`` are there."""
+        there = F.lit(True)
+        for c in read:
+            there = there & F.col(c).isNotNull() & F.col("prev_" + c).isNotNull()
+        return sum((F.coalesce(F.sum(F.when(there, counter_delta(c, "prev_" + c))), F.lit(0)) for c in counters), F.lit(0)).cast("long")
+
+    days = p.groupBy("instance", utc_day("ts").alias("day")).agg(
+        increase("packets_sent", "packets_recv").alias("packets"), increase("errors_sent", "errors_recv").alias("errors"),
+        increase("drop_in", "drop_out").alias("drops"),
+        *[increase(c, read=(f"{kind}_time", f"{kind}_count")).alias(c) for kind in ("read", "write") for c in (f"{kind}_time", f"{kind}_count")])
+    return days.select(
+        "instance", "day", "packets", "errors", "drops", F.try_divide(F.col("errors") * 1e6, "packets").alias("errors_per_million"),
+        F.try_divide(F.col("drops") * 1e6, "packets").alias("drops_per_million"), F.try_divide("read_time", "read_count").alias("ms_per_read"),
+        F.try_divide("write_time", "write_count").alias("ms_per_write"))
+
+
 def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings where a host's cumulative network counters fell (a reboot)."""
     r = _readings(spark, tables_dir, "bytes_recv").select("instance", "ts", "bytes_sent", "bytes_recv")
@@ -558,3 +585,25 @@ SELECT instance, ts, seq, 'partial_disk_io' FROM d
 WHERE ((read_count IS NULL)::INT + (write_count IS NULL)::INT + (read_bytes IS NULL)::INT
        + (write_bytes IS NULL)::INT + (read_time IS NULL)::INT + (write_time IS NULL)::INT) BETWEEN 1 AND 5
 """
+
+def _increases(*counters: str) -> str:
+    return " + ".join(f"coalesce(sum(CASE WHEN {c} >= p_{c} THEN {c} - p_{c} WHEN p_{c} IS NOT NULL THEN {c} END), 0)" for c in counters)
+
+
+def _per_operation(kind: str) -> str:
+    both = f"FILTER ({kind}_time + {kind}_count + p_{kind}_time + p_{kind}_count IS NOT NULL)"
+    total = lambda c: f"sum(CASE WHEN {c} >= p_{c} THEN {c} - p_{c} ELSE {c} END) {both}"
+    return f"{total(kind + '_time')} / nullif({total(kind + '_count')}, 0)"
+
+
+HOST_FAULT_SIGNS_DAILY_SQL = f"""
+WITH r AS (SELECT * FROM host_readings QUALIFY row_number() OVER (PARTITION BY instance, ts ORDER BY seq DESC,
+             {', '.join(f'{c} DESC NULLS LAST' for c in HOST_COUNT_FIELDS + HOST_PERCENT_FIELDS)}) = 1),
+p AS (SELECT *, lag(ts) OVER w AS pts, {', '.join(f'lag({c}) OVER w AS p_{c}' for c in FAULT_COUNTERS)}
+      FROM r WINDOW w AS (PARTITION BY instance ORDER BY ts)),
+d AS (SELECT instance, ts::DATE AS day, {_increases('packets_sent', 'packets_recv')} AS packets, {_increases('errors_sent', 'errors_recv')} AS errors,
+             {_increases('drop_in', 'drop_out')} AS drops, {_per_operation('read')} AS ms_per_read, {_per_operation('write')} AS ms_per_write
+      FROM p WHERE ts <= pts + INTERVAL 60 SECOND GROUP BY ALL)
+SELECT instance, day, packets::BIGINT AS packets, errors::BIGINT AS errors, drops::BIGINT AS drops, 1e6 * errors / nullif(packets, 0) AS errors_per_million,
+       1e6 * drops / nullif(packets, 0) AS drops_per_million, ms_per_read, ms_per_write FROM d
+"""

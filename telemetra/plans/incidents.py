@@ -1,7 +1,7 @@
-"""What happened around an incident: which processes filled a host's memory, and
-which programs came back after a reboot.
+"""What happened around an incident: which processes filled a host's memory, which
+programs came back after a reboot, and which crash again and again.
 
-Both match events of a host with its process readings by time. Matches run on
+The first two match events of a host with its process readings by time. Matches run on
 pieces of time (a host's hour or day), so that no task gets a host's whole history.
 """
 
@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.values import epoch_seconds
+from telemetra.functions.values import epoch_seconds, seconds_between
 from telemetra.operators.joins import broadcast_if_small
-from telemetra.operators.ordered import running_max, with_previous
+from telemetra.operators.ordered import label_runs, running_max, with_next, with_previous
 from telemetra.operators.rows import join_null_safe
 from telemetra.plans.hosts import counter_resets, memory_pressure_episodes
 from telemetra.sources.tables import read_table
@@ -99,6 +99,49 @@ def program_recovery_after_reboots(spark: SparkSession, tables_dir: str) -> Data
     return match_programs_across(counter_resets(spark, tables_dir), read_table(spark, tables_dir, "process_readings"))
 
 
+YOUNG_SECONDS, LOOP_GAP_SECONDS, WATCHED_SECONDS, LOOP_STARTS = 600, 600, 60, 3
+
+
+def find_crash_loops(processes: DataFrame) -> DataFrame:
+    """Stretches in which processes of one name started and soon died on a host.
+
+    A process died young if it was last seen within ten minutes of its creation while
+    the host's readings went on. A loop has three of them at least, each created at
+    most ten minutes after the one before; those that lived longer don't break it."""
+    named = processes.where("name is not null and create_time is not null")
+    last = named.groupBy("instance", "pid", "create_time").agg(F.max(F.struct("ts", "name")).alias("last")).select(
+        "instance", "create_time", "last.*")
+    cycles = with_next(processes.select("instance", "ts").distinct(), ["instance"])
+    life = epoch_seconds("ts") - F.col("create_time")
+    young = last.join(cycles, ["instance", "ts"]).where((life <= YOUNG_SECONDS) & (seconds_between("next_ts", "ts") <= WATCHED_SECONDS))
+    # processes created at the same time are one step of a loop
+    starts = young.groupBy("instance", "name", "create_time").agg(F.count("*").alias("n"), F.sum(life).alias("life")).withColumn(
+        "created", F.timestamp_micros(F.round(F.col("create_time") * 1e6).cast("long")))
+    steps = with_previous(starts, ["instance", "name"], ["create_time"], ts="created")
+    first = F.col("prev_create_time").isNull() | (F.col("create_time") - F.col("prev_create_time") > LOOP_GAP_SECONDS)
+    loops = label_runs(steps.withColumn("first", first), ["instance", "name"], F.col("first"), ts="created").groupBy("instance", "name", "run_start").agg(
+        F.min("create_time").alias("first_start"), F.max("create_time").alias("last_start"), F.sum("n").alias("starts"), F.sum("life").alias("life"))
+    return loops.where(F.col("starts") >= LOOP_STARTS).select(
+        "instance", "name", "first_start", "last_start", "starts", (F.col("life") / F.col("starts")).alias("mean_life_seconds"))
+
+
+def crash_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Programs stuck in a crash loop: process after process starts and soon dies."""
+    return find_crash_loops(read_table(spark, tables_dir, "process_readings"))
+
+
+CRASH_LOOPS_SQL = """
+WITH p AS (SELECT instance, pid, create_time, max({'ts': ts, 'name': name}) AS l FROM process_readings
+           WHERE name IS NOT NULL AND create_time IS NOT NULL GROUP BY ALL),
+y AS (SELECT instance, l.name AS name, create_time, epoch_ms(l.ts) / 1000.0 - create_time AS life FROM p
+      WHERE epoch_ms(l.ts) / 1000.0 - create_time <= 600 AND EXISTS (
+        SELECT 1 FROM process_readings r WHERE r.instance = p.instance AND r.ts > p.l.ts AND r.ts <= p.l.ts + INTERVAL 60 SECOND)),
+g AS (SELECT *, create_time - lag(create_time) OVER w AS gap FROM y WINDOW w AS (PARTITION BY instance, name ORDER BY create_time)),
+r AS (SELECT *, sum(CASE WHEN gap <= 600 THEN 0 ELSE 1 END) OVER (PARTITION BY instance, name ORDER BY create_time ROWS UNBOUNDED PRECEDING) AS run FROM g)
+SELECT instance, name, min(create_time) AS first_start, max(create_time) AS last_start, count(*) AS starts, avg(life) AS mean_life_seconds
+FROM r GROUP BY instance, name, run HAVING count(*) >= 3
+"""
+
 MEMORY_PRESSURE_CULPRITS_SQL = """
 WITH r AS (SELECT instance, ts, used_memory_percent AS m FROM host_readings
            QUALIFY row_number() OVER (PARTITION BY instance, ts ORDER BY seq DESC, bytes_sent DESC, used_memory_percent DESC) = 1),

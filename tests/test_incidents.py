@@ -51,6 +51,27 @@ def test_programs_come_back_until_the_next_reboot(spark):
         (100, "db", 80, 2, 100), (100, "web", 80, 1, None), (200, "db", 150, 1, None)]
 
 
+def test_a_crash_loop_needs_three_young_deaths_in_a_row(spark):
+    t = T0.timestamp()
+    crash = [(s, "crashy", 10 + i, t + s - 5, 1) for i, s in enumerate((0, 300, 900, 1800))]  # the last one comes 15 minutes after the third
+    lives = [(s, "crashy", 99, t - 50, 1) for s in (0, 900)]  # lives on between them
+    rest = [(s + 15, "steady", 1, t - 9999, 1) for s in (0, 300, 900, 1800)]  # the host's readings go on
+    silent = [(5000 + 61 * i, "silent", i, t + 5000 + 61 * i, 1) for i in range(5)]  # nothing follows within a minute
+    found = incidents.find_crash_loops(process_rows(spark, crash + crash + lives + rest + silent)).collect()
+    assert [(r.name, r.first_start - t, r.last_start - t, r.starts, round(r.mean_life_seconds, 6)) for r in found] == [("crashy", -5, 895, 3, 5)]
+
+
+def test_availability_counts_every_tick_of_every_target(spark):
+    midnight = 43_200
+    up = sample_rows(spark, [(midnight - 31, 1, 1), (midnight - 31, 0, 0), (midnight + 29, 0, 1), (midnight + 600, 1, 1)])
+    targets = spark.createDataFrame([("j", "never"), ("j", "h"), ("j", "h")], "job string, instance string")
+    found = alerts.daily_availability(up, targets).orderBy("instance", "day").collect()
+    # ticks -30 and -15 before midnight; 0 and 15 up, 30 to 315 down, 600 up
+    assert [(r.instance, r.day.day, r.up_ticks, r.down_ticks, r.unknown_ticks, r.availability) for r in found] == [
+        ("h", 3, 2, 0, 0, 1.0), ("h", 4, 3, 20, 18, 3 / 23), ("never", 3, 0, 0, 2, None), ("never", 4, 0, 0, 41, None)]
+    assert alerts.daily_availability(up.where("false"), targets).count() == 0
+
+
 def sample_rows(spark, rows, metric="up"):
     return spark.createDataFrame([(metric, None, "j", "h", {}, at(s), float(v), q) for s, v, q in rows], schemas.METRIC_SAMPLES)
 

@@ -81,6 +81,10 @@ CASES = [
     ("history", "run_range_selectors", "RUN_RANGE_SELECTORS_SQL"),
     ("ingest", "collect_all_families", "COLLECT_ALL_FAMILIES_SQL"),
     ("ingest", "backfill_history_from_responses", "BACKFILL_HISTORY_FROM_RESPONSES_SQL"),
+    ("alerts", "target_availability_daily", "TARGET_AVAILABILITY_DAILY_SQL"),
+    ("hosts", "host_fault_signs_daily", "HOST_FAULT_SIGNS_DAILY_SQL"),
+    ("history", "process_readings_from_history", "PROCESS_READINGS_FROM_HISTORY_SQL"),
+    ("incidents", "crash_loops", "CRASH_LOOPS_SQL"),
     ("quality", "duplicate_rows_report", "DUPLICATE_ROWS_REPORT_SQL"),
 ]
 
