@@ -2,6 +2,7 @@
 the next day and is checked on held-out hours; outliers lie outside the fences."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -50,3 +51,24 @@ def test_outliers_lie_outside_fences(spark):
         assert r.peak_private > r.name_q3 + 3 * iqr or r.peak_private < r.name_q1 - 3 * iqr
     # names with few processes are all judged by the quartiles of the whole fleet
     assert len({(r.name_q1, r.name_q3) for r in out if r.name_processes < 10}) == 1
+
+
+def test_program_costs_approach_the_true_ones(spark):
+    rng = random.Random(1)
+    true = {"db": 6.0, "web": 2.5, "idle agent": 0.0}
+    start = dt.datetime(2026, 2, 3, tzinfo=dt.timezone.utc)
+    hosts, procs = [], []
+    for i in range(1500):
+        at, counts = start + dt.timedelta(seconds=15 * i), {name: rng.randint(0, 4) for name in true}
+        hosts.append(("h", at, i, 3.0 + sum(true[n] * k for n, k in counts.items()) + rng.gauss(0, 1)))
+        procs += [("h", at, name, pid, None if pid else 1.0) for name, k in counts.items() for pid in range(k)] * (1 + i % 2)
+    hosts += [("h", start, 9, float("nan")), ("other", start, 0, 50.0)]
+    cycles = learning.running_programs(spark.createDataFrame(hosts, "instance string, ts timestamp, seq long, used_CPU_percent double"),
+                                       spark.createDataFrame(procs, "instance string, ts timestamp, name string, pid long, create_time double"))
+    programs, quality = learning.estimate_program_cpu(cycles)
+    found = {r.name: r for r in programs.collect()}
+    assert found.keys() == true.keys() and all(abs(found[n].cpu_percent - true[n]) < 0.15 and found[n].hosts == 1 for n in true)
+    quality = quality.first()
+    assert quality.error < 1.3 < quality.plain_error
+    nothing, _ = learning.estimate_program_cpu(cycles.where("false"))
+    assert nothing.count() == 0
