@@ -155,9 +155,8 @@ def pack_pieces(pieces: DataFrame, groups: int, size: int = SEQUENCE_TOKENS) ->
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces and their places, with a checksum of their ids."""
-    docs = read_documents(spark, tables_dir)
-    pieces = token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(pieces, count_groups(docs))
+    return training_sequences(read_documents(spark, tables_dir)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def training_sequences(docs: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Every rule compares one share of a text (symbols, capitals, repeated lines,
 repeated phrases) with a cutoff. The cutoffs are chosen per language from
 labelled documents so that, with confidence ``1 - delta`` over all rules and
 languages together, at most ``max_false_rejection`` of a language's good
-documents are rejected. Everything runs as DataFrame expressions.
+documents are rejected, of those that pass the fixed base rules. Everything runs
+as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators.joins import broadcast_if_small
 from telemetra.llm.tables import read_documents, read_table
+from telemetra.session import written_once
 
 WHITE_SPACE = r"[ \t-\r]+"
 MIN_WORDS = 50
@@ -205,9 +207,9 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with their own columns.
 
-    Extra columns of any name pass through unchanged.
+    Extra columns of any name pass through unchanged. Texts are measured once and
+    stored with their counts, which serve both the cutoffs and the verdicts.
     """
-    labelled = docs.select("doc_id", "lang", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = corpus_cutoffs(measure_texts(labelled).checkpoint(), labels)
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "lang", "text")
-    return judge_texts(measure_texts(whole), cutoffs).where("kept").select("row.*")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "lang", "text")
+    measured = written_once(measure_texts(whole), "measured-texts")
+    return judge_texts(measured, corpus_cutoffs(measured.drop("row"), labels)).where("kept").select("row.*")
