@@ -55,19 +55,21 @@ def with_next(df: DataFrame, keys: Sequence[str], cols: Sequence[str] = (), ts:
     return out.select(*df.columns, *[following[f].alias(prefix + f) for f in ["ts", *cols]])
 
 
-def running_max(df: DataFrame, keys: Sequence[str], value: str, out: str, ts: str = "ts",
+def running_max(df: DataFrame, keys: Sequence[str], value: str | Sequence[str], out: str | Sequence[str], ts: str = "ts",
                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """``out`` = maximum of ``value`` over all rows of the key up to and
-    including this one (ordered by ``ts``); nulls are ignored."""
+    including this one (ordered by ``ts``); nulls are ignored. Several values
+    share one pass."""
     keys = list(keys)
+    values, outs = ([value], [out]) if isinstance(value, str) else (list(value), list(out))
     b = df.withColumn("_bk", _bucket(ts, bucket_seconds))
     upto = Window.partitionBy(*keys, "_bk").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = b.withColumn("_local", F.max(value).over(upto))
-    per_bucket = b.groupBy(*keys, "_bk").agg(F.max(value).alias("_bmax"))
+    inner = b.select("*", *[F.max(v).over(upto).alias(f"_local_{i}") for i, v in enumerate(values)])
+    per_bucket = b.groupBy(*keys, "_bk").agg(*[F.max(v).alias(f"_bmax_{i}") for i, v in enumerate(values)])
     before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, "_bk", F.max("_bmax").over(before).alias("_carry"))
+    carry = per_bucket.select(*keys, "_bk", *[F.max(f"_bmax_{i}").over(before).alias(f"_carry_{i}") for i in range(len(values))])
     res = join_null_safe(inner, carry, [*keys, "_bk"], "left")
-    return res.select(*df.columns, F.greatest("_local", "_carry").alias(out))
+    return res.select(*df.columns, *[F.greatest(f"_local_{i}", f"_carry_{i}").alias(name) for i, name in enumerate(outs)])
 
 
 def label_runs(df: DataFrame, keys: Sequence[str], starts, out: str = "run_start", ts: str = "ts",

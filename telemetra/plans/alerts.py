@@ -21,6 +21,7 @@ from telemetra.operators.ordered import label_runs, with_next, with_previous
 from telemetra.operators.rows import latest_by, with_label_key
 from telemetra.operators.series import SERIES_COLS, SERIES_KEY
 from telemetra.plans.history import LOOKBACK, newest_ts, samples_of
+from telemetra.session import written_once
 from telemetra.sources.tables import read_table
 
 STEP = dt.timedelta(seconds=15)
@@ -93,7 +94,8 @@ def find_alerts(samples: DataFrame, rules: Sequence[AlertRule], until: dt.dateti
         F.lit(r.alert).alias("alert"), F.lit(-(-_micros(r.hold) // size)).cast("long").alias("hold"))) for r in rules]))
     keys = ["alert", "hold", *SERIES_KEY]
     holding = tick_spans(with_label_key(samples.where(watched)), SERIES_KEY, until, lookback, step).select(*SERIES_KEY, "ts", "first", "last", F.inline(hits))
-    after = with_previous(holding, keys, ["last"])
+    # few spans hold; stored, they spare the steps below the samples
+    after = with_previous(written_once(holding, "holding_spans"), keys, ["last"])
     starts = F.col("prev_last").isNull() | (F.col("first") > F.col("prev_last") + 1)
     runs = label_runs(after.withColumn("starts", starts), keys, F.col("starts")).groupBy(*keys, "run_start").agg(
         F.min("first").alias("first"), F.max("last").alias("last"))

@@ -42,6 +42,12 @@ def _readings(spark, tables_dir, *columns) -> DataFrame:
     return one_reading_per_instant(readings_of(spark, tables_dir), list(columns))
 
 
+def _stored_readings(spark, tables_dir, *columns) -> DataFrame:
+    """The reduced readings from a table of their own: for reports that look at them in
+    several steps, each of which would else scan and reduce the raw readings again."""
+    return written_once(_readings(spark, tables_dir, *columns), "readings")
+
+
 # ------------------------------------------------------------------ rollups
 def daily_summary(readings: DataFrame) -> DataFrame:
     pairs = with_previous(readings.select("instance", "ts", "bytes_sent", "bytes_recv", "used_CPU_percent",
@@ -209,7 +215,7 @@ def host_uptime_from_counters(spark: SparkSession, tables_dir: str) -> DataFrame
     ``rebooted`` (true when a counter fall opens it; false for the host's
     first segment, whose boot is not observed), ``last_ts``, ``readings`` and
     ``uptime_seconds`` (from the first to the last reading of the segment)."""
-    r = _readings(spark, tables_dir, "bytes_recv").select("instance", "ts", "bytes_sent", "bytes_recv")
+    r = _stored_readings(spark, tables_dir, "bytes_recv").select("instance", "ts", "bytes_sent", "bytes_recv")
     p = with_previous(r, ["instance"], ["bytes_sent", "bytes_recv"])
     fell = (F.col("bytes_sent") < F.col("prev_bytes_sent")) | (F.col("bytes_recv") < F.col("prev_bytes_recv"))
     p = p.withColumn("_start", F.col("prev_ts").isNull() | fell)
@@ -225,7 +231,7 @@ def host_uptime_from_counters(spark: SparkSession, tables_dir: str) -> DataFrame
 def collector_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collector runs (readings at most 60 s apart) and whether the host
     rebooted before each run (first bytes_sent below the previous run's last)."""
-    r = _readings(spark, tables_dir).select("instance", "ts", "bytes_sent")
+    r = _stored_readings(spark, tables_dir).select("instance", "ts", "bytes_sent")
     p = with_previous(r, ["instance"], ["bytes_sent"])
     start = F.col("prev_ts").isNull() | (seconds_between("ts", "prev_ts") > RUN_GAP_SECONDS)
     p = p.withColumn("_start", start)
@@ -247,7 +253,7 @@ def memory_pressure_episodes(spark: SparkSession, tables_dir: str, threshold: fl
                              min_readings: int = 4) -> DataFrame:
     """Stretches of at least ``min_readings`` consecutive readings (each at
     most 60 s after the previous) with used memory percent >= ``threshold``."""
-    r = _readings(spark, tables_dir, "used_memory_percent").select("instance", "ts", "used_memory_percent")
+    r = _stored_readings(spark, tables_dir, "used_memory_percent").select("instance", "ts", "used_memory_percent")
     p = with_previous(r, ["instance"], ["used_memory_percent"])
 
     def high(c):
@@ -308,8 +314,7 @@ def cpu_ewma(spark: SparkSession, tables_dir: str, alpha: float = 0.2) -> DataFr
     flags = rows.withColumn("_nan", F.when(F.isnan("cpu"), F.col("ts"))) \
         .withColumn("_pinf", F.when(F.col("cpu") == float("inf"), F.col("ts"))) \
         .withColumn("_ninf", F.when(F.col("cpu") == float("-inf"), F.col("ts")))
-    seen = running_max(running_max(running_max(flags, ["instance"], "_nan", "nan_seen"),
-                                   ["instance"], "_pinf", "pinf_seen"), ["instance"], "_ninf", "ninf_seen")
+    seen = written_once(running_max(flags, ["instance"], ["_nan", "_pinf", "_ninf"], ["nan_seen", "pinf_seen", "ninf_seen"]), "cpu_readings")
     value = F.when(finite("cpu"), F.col("cpu")).otherwise(F.lit(0.0))
     at = F.unix_micros("ts")
     steps = seen.select("instance", at.alias("at"), F.floor(at / F.lit(3_600_000_000)).alias("hour"),

@@ -17,6 +17,7 @@ from telemetra.operators.joins import broadcast_if_small
 from telemetra.operators.ordered import label_runs, running_max, with_next, with_previous
 from telemetra.operators.rows import join_null_safe
 from telemetra.plans.hosts import counter_resets, memory_pressure_episodes
+from telemetra.session import written_once
 from telemetra.sources.tables import read_table
 
 HOUR_SECONDS, DAY_SECONDS = 3600, 86400
@@ -115,7 +116,7 @@ def find_crash_loops(processes: DataFrame) -> DataFrame:
     life = epoch_seconds("ts") - F.col("create_time")
     young = last.join(cycles, ["instance", "ts"]).where((life <= YOUNG_SECONDS) & (seconds_between("next_ts", "ts") <= WATCHED_SECONDS))
     # processes created at the same time are one step of a loop
-    starts = young.groupBy("instance", "name", "create_time").agg(F.count("*").alias("n"), F.sum(life).alias("life")).withColumn(
+    starts = written_once(young, "young_deaths").groupBy("instance", "name", "create_time").agg(F.count("*").alias("n"), F.sum(life).alias("life")).withColumn(
         "created", F.timestamp_micros(F.round(F.col("create_time") * 1e6).cast("long")))
     steps = with_previous(starts, ["instance", "name"], ["create_time"], ts="created")
     first = F.col("prev_create_time").isNull() | (F.col("create_time") - F.col("prev_create_time") > LOOP_GAP_SECONDS)
