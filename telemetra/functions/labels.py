@@ -75,7 +75,7 @@ def parse_process_label(label) -> Column:
 def label_entries(labels) -> Column:
     """A label map as its entries sorted by key: a canonical, orderable,
     hashable key (maps themselves cannot be compared or joined on)."""
-    return F.array_sort(F.map_entries(_col(labels)))
+    return F.sort_array(F.map_entries(_col(labels)))
 
 
 def label_text(labels) -> Column:

@@ -174,7 +174,7 @@ def vanished_counts(procs: DataFrame) -> DataFrame:
     any_null = F.lit(False)
     for f in PROCESS_FIELDS:
         any_null = any_null | F.col(f).isNull()
-    per = procs.groupBy("instance", "ts").agg(F.array_sort(F.collect_set(F.when(any_null, F.col("pid")))).alias("pids"))
+    per = procs.groupBy("instance", "ts").agg(F.sort_array(F.collect_set(F.when(any_null, F.col("pid")))).alias("pids"))
     return per.select("instance", "ts", F.size("pids").cast("long").alias("vanished"), "pids")
 
 

@@ -289,7 +289,7 @@ def _chain(steps: DataFrame, keys: list[str]) -> DataFrame:
     Per ``keys``: the whole composition (``f``, ``o``) and ``items``, in which each
     step has the composition of those up to and including it, and before it
     (``f0``, ``o0``)."""
-    ordered = steps.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("at", "f", "o"))).alias("_steps"))
+    ordered = steps.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("at", "f", "o"))).alias("_steps"))
     none = F.expr("cast(array() as array<struct<at:bigint,f:double,o:double,f0:double,o0:double>>)")
 
     def step(done, x):

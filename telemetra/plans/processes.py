@@ -147,8 +147,8 @@ def process_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pid_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PIDs that a host gave to more than one process (distinct creation times)."""
     rows = procs_of(spark, tables_dir).where(F.col("create_time").isNotNull())
-    per = rows.groupBy("instance", "pid").agg(F.array_sort(F.collect_set("create_time")).alias("create_times"),
-                                              F.array_sort(F.collect_set("name")).alias("names"))
+    per = rows.groupBy("instance", "pid").agg(F.sort_array(F.collect_set("create_time")).alias("create_times"),
+                                              F.sort_array(F.collect_set("name")).alias("names"))
     return per.where(F.size("create_times") >= 2).select(
         "instance", "pid", F.size("create_times").cast("long").alias("processes"), "create_times", "names")
 
