@@ -41,7 +41,8 @@ def raw_words(text: Column) -> Column:
     A number with points or commas inside is one word. Of a name of several words the first stands for all.
     """
     marked = F.regexp_replace(text, r"([\p{L}\p{N},;][\x20\t]+)(?=\p{Lu}\p{M}*\p{Ll})", "$1" + NAME)
-    short = F.regexp_replace(marked, r"(\x01[\p{L}\p{M}\p{N}]+)(?:\s+\x01[\p{L}\p{M}\p{N}]+)+", "$1")
+    # "++" repeats in a loop; "+" would recurse for each name and overflow the stack on thousands in a row
+    short = F.regexp_replace(marked, r"(\x01[\p{L}\p{M}\p{N}]+)(?:\s+\x01[\p{L}\p{M}\p{N}]+)++", "$1")
     whole = F.regexp_replace(short, r"[.,](?<=\p{N}.)(?=\p{N})", POINT)
     return F.array_remove(F.split(whole, r"[^\p{L}\p{M}\p{N}\x01\x02]+|(?<=\p{N})(?=\p{L})"), "")
 

@@ -223,6 +223,13 @@ def test_edited_and_short_benchmark_questions(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_decontamination.find_leaks(docs, benchmark).collect()} == {(i, 1) for i in found} | {(i, q) for i, (_, q) in others.items()}
 
 
+def test_benchmark_question_behind_endless_names(spark):
+    question = "On Monday the trader Marco sold 12 boxes of apples for 7 dollars and then he bought some more boxes."
+    docs = table(spark, [(1, f"the {'Anna Berg ' * 50_000}. {question}", "en", "a"), (2, f"the {'Anna Berg ' * 50_000}", "en", "a")])
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.first_word) for r in benchmark_decontamination.find_leaks(docs, benchmark).collect()] == [(1, 1, 2)]
+
+
 def test_packed_pieces_hold_every_token_once(odd, empty):
     plain = Tokenizer.from_file(vocabulary_path())
     want = Counter((i, *plain.encode(t or "", add_special_tokens=False).ids, 0) for i, t, *_ in ODD)
