@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions.labels import parse_process_label, plain_decimal
+from telemetra.operators.rows import distinct_rows
 from telemetra.schemas import (DISK_IO_FIELDS, DISK_USAGE_FIELDS, HOST_FIELD_FAMILIES, HOST_PERCENT_FIELDS,
                                MEMORY_FIELDS, NETWORK_FIELDS, PROCESS_FAMILY_PREFIX, PROCESS_FIELDS)
 
@@ -174,12 +175,13 @@ def vanished_counts(procs: DataFrame) -> DataFrame:
     any_null = F.lit(False)
     for f in PROCESS_FIELDS:
         any_null = any_null | F.col(f).isNull()
-    per = procs.groupBy("instance", "ts").agg(F.sort_array(F.collect_set(F.when(any_null, F.col("pid")))).alias("pids"))
+    # whole readings are one row per cycle from here on, so that the counting holds few rows
+    seen = distinct_rows(procs.select("instance", "ts", F.when(any_null, F.col("pid")).alias("pid")))
+    per = seen.groupBy("instance", "ts").agg(F.sort_array(F.collect_set("pid")).alias("pids"))
     return per.select("instance", "ts", F.size("pids").cast("long").alias("vanished"), "pids")
 
 
 def count_vanished(procs: DataFrame) -> DataFrame:
     """Per instance and cycle, the processes that vanished wholly or partly
     (exact repeats of a reading count once)."""
-    from telemetra.operators.rows import distinct_rows_clustered
-    return vanished_counts(distinct_rows_clustered(procs, ["instance", "ts"]))
+    return vanished_counts(procs)

@@ -16,7 +16,7 @@ from telemetra.functions.labels import parse_process_label, plain_decimal
 from telemetra.functions.values import epoch_seconds, utc_day, utc_hour
 from telemetra.operators.joins import broadcast_if_small
 from telemetra.operators.rows import distinct_rows, distinct_rows_clustered
-from telemetra.operators.snapshots import keep_partial_reads, vanished_counts
+from telemetra.operators.snapshots import count_vanished, keep_partial_reads
 from telemetra.plans.hosts import one_reading_per_instant
 from telemetra.schemas import PROCESS_FAMILY_PREFIX, PROCESS_FIELDS
 from telemetra.session import job_folder, written_once
@@ -70,7 +70,7 @@ def process_memory_by_name_daily(spark: SparkSession, tables_dir: str) -> DataFr
 def vanished_process_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instance and cycle: number and ascending list of pids that vanished
     wholly or partly during the read."""
-    return vanished_counts(distinct_rows_clustered(procs_of(spark, tables_dir), ["instance", "ts"]))
+    return count_vanished(procs_of(spark, tables_dir))
 
 
 def clean_partial_process_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
