@@ -241,7 +241,9 @@ def process_issue_checks(rows: DataFrame) -> DataFrame:
 def validate_process_readings(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """One row per distinct reading and issue; readings with an issue other
     than a plain partial read are quarantined."""
-    checked = written_once(process_issue_checks(distinct_rows(procs_of(spark, tables_dir))), "checked_process_readings")
+    # readings without an issue give no row, so only the others are compared with each other
+    irregular = process_issue_checks(procs_of(spark, tables_dir)).where(F.size("issues") > 0)
+    checked = written_once(distinct_rows(irregular), "checked_process_readings")
     bad = checked.where(F.exists("issues", lambda x: x != F.lit("partial")))
     bad.write.mode("errorifexists").parquet(quarantine_path or job_folder(spark, "process_quarantine"))
     return checked.select("instance", "ts", "pid", "create_time", F.explode("issues").alias("issue"))

@@ -31,3 +31,9 @@ def test_vanished_report_compares_no_whole_readings(spark, folder):
     assert sorted((r.ts.minute * 60 + r.ts.second, r.vanished, r.pids) for r in df.collect()) == [
         (15 * i, int(i == 7), [11] if i == 7 else []) for i in range(20)]
     assert not any("rss" in line for line in plan(df).splitlines() if "Aggregate" in line or "Exchange" in line)
+
+
+def test_validation_stores_only_readings_with_an_issue(spark, folder):
+    df = processes.validate_process_readings(spark, folder)
+    assert [(r.pid, r.issue) for r in df.collect()] == [(11, "partial")]
+    assert spark.read.parquet(*df.inputFiles()).count() == 1
