@@ -37,3 +37,11 @@ def test_validation_stores_only_readings_with_an_issue(spark, folder):
     df = processes.validate_process_readings(spark, folder)
     assert [(r.pid, r.issue) for r in df.collect()] == [(11, "partial")]
     assert spark.read.parquet(*df.inputFiles()).count() == 1
+
+
+def test_memory_share_spreads_readings_before_comparing_them(spark, folder):
+    df = processes.process_memory_share_of_host(spark, folder)
+    assert sorted((r.pid, r.share) for r in df.collect()) == [(10, 0.25), (11, 0.25)]
+    lines = plan(processes.distinct_rows_clustered(processes.procs_of(spark, folder), ["instance", "ts"])).splitlines()
+    first_exchange = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert not any("Aggregate" in line for line in lines[first_exchange:])
