@@ -19,6 +19,9 @@ from telemetra.sources import responses as R
 from telemetra.sources.history import as_history_rows, merge_into_history, read_history
 from telemetra.sources.tables import read_table
 
+# Process readings whose samples one task sorts by day and family in memory.
+READINGS_PER_TASK = 150_000
+
 
 def ingest_host_readings(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
     """Turn host readings into samples scoped to listed targets and merge them
@@ -36,13 +39,16 @@ def ingest_process_readings(spark: SparkSession, tables_dir: str, history_path:
                             vanished_path: str | None = None) -> DataFrame:
     """Turn process readings into the twelve per-process memory samples (partial
     reads keep what was read) and report vanished processes per cycle."""
-    # repeated readings change neither the counts nor the history
-    procs = read_table(spark, tables_dir, "process_readings")
+    # repeated readings are dropped once for all three outputs; spread by content, no task reads a whole file's worth
+    raw = read_table(spark, tables_dir, "process_readings")
+    procs = written_once(distinct_rows(raw.repartition(*raw.columns)), "process_readings")
     # the side table first: a refused folder stops the job before the merge
     vanished_counts(procs).write.mode("errorifexists").parquet(vanished_path or job_folder(spark, "vanished"))
-    merge_into_history(spark, process_history_samples(procs), history_path or job_folder(spark, "history"),
-                       ("day", "metric"), unique=True)
-    return process_memory_samples(distinct_rows(procs))
+    # readings are put in order of time before each becomes twelve samples, so the samples are written where they arise
+    parts = procs.count() // READINGS_PER_TASK + 1
+    merge_into_history(spark, process_history_samples(procs.repartitionByRange(parts, "ts", "instance")),
+                       history_path or job_folder(spark, "history"), ("day", "metric"), unique=True, clustered=True)
+    return process_memory_samples(procs)
 
 
 def exposition_samples(lines: DataFrame, targets: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -130,10 +130,12 @@ def _replace(spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequ
 
 
 def merge_into_history(spark: SparkSession, samples: DataFrame, path: str,
-                       partition_by: Sequence[str] = ("day",), unique: bool = False) -> None:
+                       partition_by: Sequence[str] = ("day",), unique: bool = False,
+                       clustered: bool = False) -> None:
     """Upsert samples into the history table at ``path``. ``unique=True``
     declares the samples already hold one row per (series, ts), which saves
-    the reduction when the table is new."""
+    the reduction when the table is new; ``clustered=True`` that each task's
+    samples cover few days, which saves their shuffle then."""
     ensure_utc(spark)
     new = as_history_rows(samples).withColumn("day", utc_day("ts"))
     finish_merges(spark, path, partition_by)
@@ -145,7 +147,7 @@ def merge_into_history(spark: SparkSession, samples: DataFrame, path: str,
         _replace(spark, merged, path, partition_by)
     else:
         merged = new if unique else reduce_history(new.drop("day")).withColumn("day", utc_day("ts"))
-        _overwrite(_spread(merged, partition_by), path, partition_by)
+        _overwrite(merged if clustered else _spread(merged, partition_by), path, partition_by)
 
 
 def current_values(writes: DataFrame, keys: Sequence[str] = tuple(schemas.GAUGE_KEY)) -> DataFrame:

@@ -2,11 +2,13 @@
 before tasks hold or shuffle them."""
 
 import datetime as dt
+import os
 
 import pytest
 
 from telemetra import schemas
-from telemetra.plans import processes
+from telemetra.plans import ingest, processes
+from telemetra.sources import history
 
 
 @pytest.fixture()
@@ -45,3 +47,10 @@ def test_memory_share_spreads_readings_before_comparing_them(spark, folder):
     lines = plan(processes.distinct_rows_clustered(processes.procs_of(spark, folder), ["instance", "ts"])).splitlines()
     first_exchange = max(i for i, line in enumerate(lines) if "Exchange" in line)
     assert not any("Aggregate" in line for line in lines[first_exchange:])
+
+
+def test_process_samples_are_stored_without_a_shuffle(spark, folder, monkeypatch):
+    monkeypatch.setattr(history, "_spread", lambda *_: pytest.fail("samples were shuffled"))
+    path = os.path.join(folder, "history")
+    samples = ingest.ingest_process_readings(spark, folder, history_path=path)
+    assert samples.count() == history.read_history(spark, path).count() == 40 * 12 - 9
