@@ -26,32 +26,51 @@ END_ID = 0
 # fits, few enough for one task's memory.
 GROUP_DOCUMENTS = 8192
 GROUP_CHARS = 64_000_000
+# Placed pieces that leave a group at a time.
+BATCH_PIECES = 1024
+# Bytes of text encoded at a time, at most about; the work on them takes many times that.
+SLICE_BYTES = 2 << 20
+
+
+def binary_rows(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Binary values of ``lengths`` ids each, from all their ids in a row."""
+    edges = np.concatenate([[0], np.cumsum(lengths)]) * ids.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(ids)])
+
+
+def widen_ids(pieces: pa.RecordBatch) -> pa.Array:
+    """The pieces' ids as little-endian unsigned 32-bit ids, from two or four bytes each."""
+    ids, lengths = pieces.column("ids"), pieces.column("length").to_numpy()
+    edges = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1]
+    width = int(edges[-1] - edges[0]) // int(lengths.sum())
+    flat = np.frombuffer(ids.buffers()[2], np.uint8)[edges[0]:edges[-1]].view(f"<u{width}")
+    return binary_rows(flat.astype("<u4"), lengths)
 
 
 def token_pieces(docs: DataFrame, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, vocabulary: str | None = None) -> DataFrame:
     """Every document's tokens in pieces: doc_id, piece, start, length, ids.
 
-    ``ids`` are little-endian unsigned 32-bit ids. A null text is empty and gives
-    one piece with the end token. ``vocabulary`` is a file on every machine.
+    ``ids`` are little-endian unsigned ids, of 16 bits if the vocabulary allows it
+    and else of 32. A null text is empty and gives one piece with the end token.
+    ``vocabulary`` is a file on every machine.
     """
     path = vocabulary_path(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            ids, starts = word_encoder(path).encode(part.column("text"))
+        for part in text_slices(batches, size=SLICE_BYTES):
+            encoder = word_encoder(path)
+            ids, starts = encoder.encode(part.column("text"))
             counts = np.diff(starts)
-            flat = np.full(len(ids) + len(counts), end_id, "<u4")
+            flat = np.full(len(ids) + len(counts), end_id, "<u2" if max(encoder.greatest_id, end_id) < 1 << 16 else "<u4")
             flat[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
             counts = counts + 1
             pieces = -(-counts // size)
             doc = np.repeat(np.arange(len(counts)), pieces)
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             length = np.minimum(counts[doc] - piece * size, size)
-            edges = np.concatenate([[0], np.cumsum(length)]) * 4
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(piece * size, pa.int64()),
-                pa.array(length, pa.int64()),
-                pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(flat)]),
+                pa.array(length, pa.int64()), binary_rows(flat, length),
             ], ["doc_id", "piece", "start", "length", "ids"])
 
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -139,14 +158,23 @@ def count_groups(docs: DataFrame) -> int:
 def pack_pieces(pieces: DataFrame, groups: int, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of each.
 
-    Columns besides length travel along. Pieces of equal doc_id and number, as
-    repeated rows have, are packed each for itself.
+    Columns besides length travel along; ``ids`` of 16 bits become ids of 32 bits.
+    Pieces of equal doc_id and number, as repeated rows have, are packed each for
+    itself.
     """
 
-    def pack(group: pa.Table) -> pa.Table:
+    def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches).drop_columns(["_group"])
         number, offset = pack_lengths(group.column("length").to_numpy(), size)
-        first = group.column("_group")[0].as_py() << 32
-        return group.drop_columns(["_group"]).append_column("sequence_id", pa.array(number + first)).append_column("offset", pa.array(offset))
+        number += key[0].as_py() << 32
+        # together a group's wide ids would take much memory here and in the executor
+        for start in range(0, len(group), BATCH_PIECES):
+            part = group.slice(start, BATCH_PIECES).combine_chunks().to_batches()[0]
+            end = start + part.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [*(widen_ids(part) if name == "ids" else part.column(name) for name in part.schema.names),
+                 pa.array(number[start:end]), pa.array(offset[start:end])],
+                [*part.schema.names, "sequence_id", "offset"])
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))

@@ -46,14 +46,15 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.greatest_id = max(self.tokenizer.get_vocab().values())
         self.letters = _byte_letters()
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}  # an array for each word would take three times the memory
 
-    def _encode(self, word: str) -> np.ndarray:
+    def _encode(self, word: str) -> bytes:
         if PLAIN_WORD.fullmatch(word):
             piece = word if word.isascii() else "".join(self.letters[b] for b in word.encode())
-            return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], np.uint32)
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
+            return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], np.uint32).tobytes()
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def _ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` in a row, and how many each has."""
@@ -68,13 +69,13 @@ class WordEncoder:
             found.append(ids)
         if not found:
             return np.empty(0, np.uint32), np.empty(0, np.int64)
-        sizes = np.array([len(x) for x in found], np.int64)
+        sizes = np.array([len(x) for x in found], np.int64) // 4
         first = np.cumsum(sizes) - sizes
         which = coded.indices.to_numpy()
         counts = sizes[which]
         # each word's ids lie in a row in the table of distinct words
         shift = np.repeat(first[which] - (np.cumsum(counts) - counts), counts)
-        return np.concatenate(found)[np.arange(len(shift)) + shift], counts
+        return np.frombuffer(b"".join(found), np.uint32)[np.arange(len(shift)) + shift], counts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and where each text's ids start (one entry more).

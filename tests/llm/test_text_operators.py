@@ -249,6 +249,16 @@ def test_packed_pieces_hold_every_token_once(odd, empty):
     assert packing.training_sequences(empty).count() == 0
 
 
+def test_ids_of_a_large_group_travel_in_two_bytes(spark):
+    plain = Tokenizer.from_file(vocabulary_path())
+    texts = {i: prose(i, 4) for i in range(packing.BATCH_PIECES * 2 + 5)}
+    pieces = packing.token_pieces(table(spark, [(i, t, "en", "a") for i, t in texts.items()]))
+    assert pieces.where("length(ids) <> 2 * length").count() == 0
+    rows = packing.pack_pieces(pieces, 1).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {i: [*plain.encode(t).ids, 0] for i, t in texts.items()}
+    assert len({(r.sequence_id, r.offset) for r in rows}) == len(texts)
+
+
 def fewest(lengths, size):
     """The least number of sequences, by trying every way to add each piece."""
     best = len(lengths)
