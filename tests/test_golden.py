@@ -141,6 +141,22 @@ def test_asof_ticks(spark):
     assert SR.latest_value(df.withColumn("job", F.lit("j")).withColumn("labels", F.create_map())).first().value == 5.0
 
 
+def test_scrape_asof_makes_ticks_in_order_of_time(spark):
+    """Series silent for days: a task goes through them together, hour by hour,
+    and each write still covers every tick up to the next one."""
+    t0 = dt.datetime(2026, 2, 3, tzinfo=UTC)
+    days = [0, 2, 2, 3]
+    rows = [("M", "r", f"h{i}", t0 + dt.timedelta(days=d), float(n), n) for i in range(3) for n, d in enumerate(days)]
+    df = spark.createDataFrame(rows, schemas.GAUGE_WRITES)
+    out = scrape_asof(df, None, t0 + dt.timedelta(days=4), partitions=1).collect()
+    seconds = [int((r.tick - t0.replace(tzinfo=None)).total_seconds()) for r in out]
+    assert sorted((r.instance, s, r.value) for r, s in zip(out, seconds)) == [
+        (f"h{i}", s, 0.0 if s < 2 * 86400 else 2.0 if s < 3 * 86400 else 3.0)
+        for i in range(3) for s in range(0, 4 * 86400 + 1, 15)]
+    hours = [s // 3600 for s in seconds]
+    assert hours == sorted(hours)
+
+
 EXPOSITION = "\n".join([
     "# HELP MEMORY Hold current system resource usage",
     "# TYPE MEMORY gauge",
